@@ -134,9 +134,10 @@ def pearson_from_groups(
     w, xm, m2, yv = F.col(weight), F.col(x_mean), F.col(x_m2), F.col(y)
     first = [
         F.sum(w).alias("_n"),
-        (F.sum(w * xm) / F.sum(w)).alias("_mx"),
-        (F.sum(w * yv) / F.sum(w)).alias("_my"),
+        F.try_divide(F.sum(w * xm), F.sum(w)).alias("_mx"),
+        F.try_divide(F.sum(w * yv), F.sum(w)).alias("_my"),
     ]
+
     def second(mx: Column, my: Column) -> list[Column]:
         return [
             F.sum(w).alias("n_pairs"),
@@ -147,16 +148,13 @@ def pearson_from_groups(
 
     if keys:
         means = groups.groupBy(*keys).agg(*first)
-        sums = (
-            groups.join(means, list(keys))
-            .groupBy(*keys)
-            .agg(*second(F.col("_mx"), F.col("_my")))
-        )
+        g, m = groups.alias("g"), means.alias("m")
+        on = [F.col(f"g.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys]
+        centred = g.join(m, on).select("g.*", "m._mx", "m._my")
+        sums = centred.groupBy(*keys).agg(*second(F.col("_mx"), F.col("_my")))
     else:
-        means = groups.agg(*first)
-        mx = means.select("_mx").scalar()
-        my = means.select("_my").scalar()
-        sums = groups.agg(*second(mx, my))
+        means = groups.agg(F.struct(*first).alias("_means")).select("_means").scalar()
+        sums = groups.agg(*second(means["_mx"], means["_my"]))
     denom = F.sqrt(F.col("_sxx") * F.col("_syy"))
     corr = F.when(
         (F.col("n_pairs") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0),
@@ -169,12 +167,14 @@ def pearson_from_groups(
 def rating_groups(reviews: DataFrame, rating: str | Column, key: str = "asin") -> DataFrame:
     """Per-key count, mean and centred sum of squares of the non-missing ratings.
 
+    Keys whose ratings are all missing keep a row with n = 0.
+
     Partial aggregation before the shuffle makes a product that holds a large
     share of all reviews as cheap as any other.
     """
     r = col(rating)
     return (
-        reviews.where(F.col(key).isNotNull() & r.isNotNull())
+        reviews.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(
             F.count(r).alias("n"),

@@ -154,7 +154,8 @@ def pearson_from_groups(
         sums = centred.groupBy(*keys).agg(*second(F.col("_mx"), F.col("_my")))
     else:
         means = groups.agg(F.struct(*first).alias("_means")).select("_means").scalar()
-        sums = groups.agg(*second(means["_mx"], means["_my"]))
+        centred = groups.select("*", means.alias("_means"))
+        sums = centred.agg(*second(F.col("_means._mx"), F.col("_means._my")))
     denom = F.sqrt(F.col("_sxx") * F.col("_syy"))
     corr = F.when(
         (F.col("n_pairs") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0),

@@ -1,10 +1,11 @@
 """Product features derived from reviews and from the nested catalogue columns.
 
-Every per-product job keeps exactly one row per catalogue product. Per-product
-aggregates (ratings, related prices) are computed on their own first, with
-partial aggregation, and then left-joined on ``asin``; the aggregated side has
-at most one row per key, so a product holding a large share of all reviews or
-related links never becomes a hot join key.
+Every per-product job keeps exactly one row per catalogue product. Review
+aggregates are computed on their own first, with partial aggregation, and
+then left-joined on ``asin``; the aggregated side has at most one row per
+key, so a product holding a large share of all reviews never becomes a hot
+join key. Related-list features scan the catalogue once and group the
+priced listings by the listing product.
 """
 
 from __future__ import annotations
@@ -93,17 +94,24 @@ def known_prices(products: DataFrame) -> DataFrame:
     ).where(F.col("target_price").isNotNull())
 
 
-def _mean_listed_price(edges: DataFrame, products: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean price of the listed targets per ``keys``; every listing counts once.
+def _priced_lists(rows: DataFrame, products: DataFrame, keys: list[str], length: str) -> DataFrame:
+    """Per ``keys``: the list length and the mean price of the listed products.
 
-    The edge side is the large one and may be skewed on popular targets; the
-    price side has one row per product. Adaptive execution broadcasts the
-    price side when it is small and splits skewed edge partitions otherwise.
+    ``rows`` holds one row per listed id (``target``), and one row with a
+    NULL target for an empty or missing list, so the catalogue is scanned
+    once. Rows without a target get a join key derived from the listing
+    product that matches no product id: they spread over the join
+    partitions instead of piling up in one the way NULL keys would. The price side has one row per product; adaptive execution
+    broadcasts it when small and splits skewed partitions of popular targets
+    otherwise. Every listing of a product counts once in the mean.
     """
+    no_target = F.concat(F.lit("\u0000"), F.col("asin"))
+    keyed = rows.withColumn("_key", F.coalesce(F.col("target"), no_target))
+    prices = known_prices(products).withColumnRenamed("target", "_key")
     return (
-        edges.join(known_prices(products), "target")
+        keyed.join(prices, "_key", "left")
         .groupBy(*keys)
-        .agg(F.avg("target_price").alias("mean_price"))
+        .agg(F.max(length).alias(length), F.avg("target_price").alias("mean_price"))
     )
 
 
@@ -114,12 +122,11 @@ def related_prices(products: DataFrame, relation: str = ALSO_VIEWED) -> DataFram
     empty list; unknown ids and unpriced products are left out of the mean.
     """
     listed = related_list(relation)
-    edges = products.select("asin", F.explode(listed).alias("target"))
-    means = _mean_listed_price(edges, products, ["asin"])
-    return (
-        products.select("asin", F.array_size(listed).alias("countAlsoViewed"))
-        .join(means, "asin", "left")
-        .select("asin", "countAlsoViewed", F.col("mean_price").alias("meanPriceAlsoViewed"))
+    rows = products.select(
+        "asin", F.array_size(listed).alias("countAlsoViewed"), F.explode_outer(listed).alias("target")
+    )
+    return _priced_lists(rows, products, ["asin"], "countAlsoViewed").select(
+        "asin", "countAlsoViewed", F.col("mean_price").alias("meanPriceAlsoViewed")
     )
 
 
@@ -173,12 +180,11 @@ def related_prices_unlisted_summary(
 def related_prices_by_relation(products: DataFrame) -> DataFrame:
     """List length and mean listed price for every relation key of every product."""
     lists = products.select("asin", F.explode("related").alias("relation", "ids"))
-    edges = lists.select("asin", "relation", F.explode("ids").alias("target"))
-    means = _mean_listed_price(edges, products, ["asin", "relation"])
-    return (
-        lists.select("asin", "relation", F.array_size("ids").alias("list_length"))
-        .join(means, ["asin", "relation"], "left")
-        .select("asin", "relation", "list_length", "mean_price")
+    rows = lists.select(
+        "asin", "relation", F.array_size("ids").alias("list_length"), F.explode_outer("ids").alias("target")
+    )
+    return _priced_lists(rows, products, ["asin", "relation"], "list_length").select(
+        "asin", "relation", "list_length", "mean_price"
     )
 
 
@@ -226,41 +232,48 @@ def narrowed_price(price: str = "price") -> Column:
     return F.col(price).cast("float")
 
 
-def price_fills(products: DataFrame, approximate: bool = False) -> tuple[Column, Column]:
-    """Scalar subqueries for the mean and the lower-median 32-bit price.
+def price_fills(products: DataFrame, approximate: bool = False) -> Column:
+    """One scalar subquery: struct(mean_fill, median_fill) of the 32-bit prices.
 
     The mean is taken in double and then narrowed; the median is an observed
     price, the one at rank ceil(n/2). ``approximate`` uses percentile_approx,
-    whose memory stays bounded however many distinct prices there are.
+    whose memory stays bounded however many distinct prices there are. Both
+    fills come from one scan of the price column.
     """
     priced = products.select(nan_to_null(narrowed_price()).alias("p"))
-    mean_fill = priced.select(F.avg("p").cast("float")).scalar()
     if approximate:
         median = F.percentile_approx("p", 0.5, APPROX_ACCURACY)
     else:
         median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY p)")
-    median_fill = priced.select(median.cast("float")).scalar()
-    return mean_fill, median_fill
+    fills = F.struct(
+        F.avg("p").cast("float").alias("mean_fill"), median.cast("float").alias("median_fill")
+    )
+    return priced.select(fills).scalar()
 
 
 def imputed_title(title: str = "title") -> Column:
     return F.coalesce(F.nullif(F.col(title), F.lit("")), F.lit(UNKNOWN_TITLE))
 
 
-def impute_columns(products: DataFrame, approximate: bool = False) -> dict[str, Column]:
-    mean_fill, median_fill = price_fills(products, approximate)
+def with_price_fills(products: DataFrame, approximate: bool = False) -> DataFrame:
+    """The catalogue with a ``_fills`` struct column (the subquery is evaluated once)."""
+    return products.select("*", price_fills(products, approximate).alias("_fills"))
+
+
+def impute_columns() -> dict[str, Column]:
+    """Imputed columns over a frame carrying ``_fills`` (see ``with_price_fills``)."""
     p = nan_to_null(narrowed_price())
     return {
-        "meanImputedPrice": F.coalesce(p, mean_fill),
-        "medianImputedPrice": F.coalesce(p, median_fill),
+        "meanImputedPrice": F.coalesce(p, F.col("_fills.mean_fill")),
+        "medianImputedPrice": F.coalesce(p, F.col("_fills.median_fill")),
         "unknownImputedTitle": imputed_title(),
     }
 
 
 def impute_catalog(products: DataFrame, approximate: bool = False) -> DataFrame:
     """Fill missing prices with the mean and with the median, missing titles with 'unknown'."""
-    cols = impute_columns(products, approximate)
-    return products.select("asin", *[c.alias(n) for n, c in cols.items()])
+    filled = with_price_fills(products, approximate)
+    return filled.select("asin", *[c.alias(n) for n, c in impute_columns().items()])
 
 
 def impute_catalog_summary(imputed: DataFrame) -> DataFrame:
@@ -299,10 +312,10 @@ def product_feature_table(products: DataFrame, reviews: DataFrame) -> DataFrame:
     join the output is already partitioned by ``asin``, so the second join
     does not shuffle the catalogue again.
     """
-    base = products.select(
+    base = with_price_fills(products).select(
         "asin",
         *[c.alias(n) for n, c in flatten_columns().items()],
-        *[c.alias(n) for n, c in impute_columns(products).items()],
+        *[c.alias(n) for n, c in impute_columns().items()],
     )
     rel = related_prices(products)
     return (

@@ -48,12 +48,13 @@ def squared_error_rmse(prediction: Column, label: Column) -> Column:
 def constant_rating_baseline(examples: DataFrame) -> DataFrame:
     """RMSE on the test rows of always predicting the mean training rating."""
     train_mean = train_rows(examples).select(F.avg(LABEL)).scalar()
+    with_mean = examples.select("subset", LABEL, train_mean.alias("_mean"))
     is_test = F.col("subset") == "test"
-    err = F.col(LABEL) - train_mean
-    return examples.agg(
+    err = F.col(LABEL) - F.col("_mean")
+    return with_mean.agg(
         F.count_if(F.col("subset") == "train").alias("n_train"),
         F.count_if(is_test).alias("n_test"),
-        F.first(train_mean).alias("train_mean"),
+        F.first("_mean").alias("train_mean"),
         F.sqrt(F.avg(F.when(is_test, err * err))).alias("test_rmse"),
     )
 

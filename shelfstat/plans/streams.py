@@ -39,7 +39,7 @@ def product_ratings_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     products = read_product_catalog(spark, data_dir)
     run = new_run_dir(spark, "product_ratings_stream", out_dir)
     loc = _locations(spark, "product_ratings_stream", run, "rating_changes")
-    reviews.run_product_ratings_stream(spark, table_path(data_dir, "user_reviews"), products, loc)
+    reviews.run_product_ratings_stream(spark, table_path(data_dir, "user_reviews"), loc)
     return write_table(reviews.product_ratings_table(spark, products, loc), run, "product_ratings")
 
 

@@ -9,6 +9,7 @@ nothing may be dropped for lateness.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,15 +101,16 @@ RATING_STATE = T.StructType(
 )
 
 
-def rating_state(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Per catalogue product: review rows, and sum and count of the valid ratings.
+def rating_state(reviews: DataFrame) -> DataFrame:
+    """Per reviewed product id: review rows, and sum and count of the valid ratings.
 
-    The semi-join against the static catalogue drops reviews of unknown
-    products before they reach the state store.
+    The catalogue is applied when the table is read (a left join from the
+    catalogue), not per micro-batch, so batches never rescan the catalogue;
+    ids that name no product only add their small share of state.
     """
     rating = nan_to_null("overall")
-    known = reviews.join(products.select("asin"), "asin", "left_semi")
-    return known.groupBy("asin").agg(
+    named = reviews.where(F.col("asin").isNotNull())
+    return named.groupBy("asin").agg(
         F.count(F.lit(1)).alias("review_rows"),
         F.sum(rating).alias("rating_sum"),
         F.count(rating).alias("rating_count"),
@@ -116,14 +118,11 @@ def rating_state(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def run_product_ratings_stream(
-    spark: SparkSession,
-    source: str,
-    products: DataFrame,
-    locations: StreamLocations,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, locations: StreamLocations, max_files_per_trigger: int | None = None
 ) -> None:
+    """Consume every review file available now, updating the per-product change log."""
     ensure_changelog(spark, locations.output, RATING_STATE)
-    state = rating_state(review_stream(spark, source, max_files_per_trigger), products)
+    state = rating_state(review_stream(spark, source, max_files_per_trigger))
     writer = state.writeStream.outputMode("update").foreachBatch(append_batch(locations.output))
     run_available_now(writer, locations)
 
@@ -157,11 +156,20 @@ def run_reviews_without_product_stream(
     locations: StreamLocations,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Append every flagged review row once to a Parquet file sink (exactly once)."""
+    """Append every flagged review row once to a Parquet file sink (exactly once).
+
+    The catalogue ids are read once per run and kept (memory, spilling to
+    disk) for the micro-batches' anti-joins, instead of being rescanned by
+    every batch.
+    """
     spark.createDataFrame([], FLAGGED_SCHEMA).write.mode("append").parquet(locations.output)
-    flagged = flag_unknown_products(review_stream(spark, source, max_files_per_trigger), products)
-    writer = flagged.writeStream.format("parquet").option("path", locations.output).outputMode("append")
-    run_available_now(writer, locations)
+    catalogue = products.select("asin").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        flagged = flag_unknown_products(review_stream(spark, source, max_files_per_trigger), catalogue)
+        writer = flagged.writeStream.format("parquet").option("path", locations.output).outputMode("append")
+        run_available_now(writer, locations)
+    finally:
+        catalogue.unpersist()
 
 
 def flagged_reviews_table(spark: SparkSession, locations: StreamLocations) -> DataFrame:

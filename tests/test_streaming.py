@@ -91,7 +91,7 @@ def test_product_ratings_and_flags_resume(spark, sf001):
     flags = StreamLocations(checkpoint=f"{scratch}/ck2", output=f"{scratch}/flags")
     for i, chunk in enumerate(chunks):
         _append(chunk, src)
-        reviews.run_product_ratings_stream(spark, src, products, ratings, max_files_per_trigger=1)
+        reviews.run_product_ratings_stream(spark, src, ratings, max_files_per_trigger=1)
         reviews.run_reviews_without_product_stream(spark, src, products, flags, max_files_per_trigger=1)
     reviews.run_reviews_without_product_stream(spark, src, products, flags)
     assert_same(reviews.product_ratings_table(spark, products, ratings), streams.PRODUCT_RATINGS_STREAM_SQL, sf001)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstat.plans import exploration, features, ingest, integrity, models, profiling, streams
+from shelfstat.plans import exploration, features, ingest, integrity, models, profiling, quality, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -52,6 +52,12 @@ JOBS: dict[str, Job] = {
     "reviews_without_product": integrity.reviews_without_product,
     "dangling_related": integrity.dangling_related,
     "dangling_related_token": integrity.dangling_related_token,
+    # review quality and activity
+    "duplicate_reviews": quality.duplicate_reviews,
+    "review_date_consistency": quality.review_date_consistency,
+    "monthly_review_volume": quality.monthly_review_volume,
+    "top_reviewed_products": quality.top_reviewed_products,
+    "rating_distribution_by_category": quality.rating_distribution_by_category,
     # exploration reports
     "exploration_report": exploration.exploration_report,
     "exploration_report_parsed": exploration.exploration_report_parsed,

@@ -34,15 +34,6 @@ def moment_columns(column: str, count_total: Column) -> list[Column]:
     ]
 
 
-def moment_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row: count_total, then mean_/variance_/numNulls_ of each column."""
-    total = F.count(F.lit(1))
-    aggs = [total.alias("count_total")]
-    for c in columns:
-        aggs.extend(moment_columns(c, total))
-    return df.agg(*aggs)
-
-
 def quartiles(c: Column, approximate: bool) -> Column:
     if approximate:
         return F.percentile_approx(c, list(QUARTILES), APPROX_ACCURACY)

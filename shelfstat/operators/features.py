@@ -20,12 +20,51 @@ from shelfstat.functions.columns import (
     nan_to_null,
     related_list,
 )
-from shelfstat.functions.stats import APPROX_ACCURACY, moment_columns, moment_report
+from shelfstat.functions.stats import APPROX_ACCURACY, moment_columns
 
 ALSO_VIEWED = "also_viewed"
 UNKNOWN_TITLE = "unknown"
 
 
+# ---------------------------------------------------------------- reports
+
+# The four catalogue feature reports and their keys, in report order.
+SUMMARY_REPORTS = {
+    "mcr": ["count_total", "mean_meanRating", "variance_meanRating", "numNulls_meanRating",
+            "mean_countRating", "variance_countRating", "numNulls_countRating"],
+    "fcs": ["count_total", "mean_bestSalesRank", "variance_bestSalesRank", "numNulls_category",
+            "countDistinct_category", "numNulls_bestSalesCategory", "countDistinct_bestSalesCategory"],
+    "fr": ["count_total", "mean_meanPriceAlsoViewed", "variance_meanPriceAlsoViewed",
+           "numNulls_meanPriceAlsoViewed", "mean_countAlsoViewed", "variance_countAlsoViewed",
+           "numNulls_countAlsoViewed"],
+    "d": ["count_total", "mean_meanImputedPrice", "variance_meanImputedPrice", "numNulls_meanImputedPrice",
+          "mean_medianImputedPrice", "variance_medianImputedPrice", "numNulls_medianImputedPrice",
+          "numUnknowns_unknownImputedTitle"],
+}
+
+
+def _summary(df: DataFrame, columns) -> DataFrame:
+    total = F.count(F.lit(1))
+    return df.agg(total.alias("count_total"), *columns(total))
+
+
+def feature_summaries(table: DataFrame) -> DataFrame:
+    """All four feature reports as one row, from one aggregation over the feature table.
+
+    Every statistic of the mcr, fcs, fr and d reports is an aggregate of a
+    per-product column, so one pass over ``product_feature_table`` serves
+    them all; select ``SUMMARY_REPORTS[name]`` for one report.
+    """
+    total = F.count(F.lit(1))
+    return table.agg(
+        total.alias("count_total"),
+        *ratings_summary_columns(total),
+        *flatten_summary_columns(total),
+        *related_summary_columns(total),
+        *impute_summary_columns(total),
+    )
+
+
 # ---------------------------------------------------------------- ratings
 
 
@@ -50,8 +89,13 @@ def product_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
     return products.select("asin").join(rating_stats(reviews), "asin", "left")
 
 
+def ratings_summary_columns(total: Column) -> list[Column]:
+    return [*moment_columns("meanRating", total), *moment_columns("countRating", total)]
+
+
 def product_ratings_summary(ratings: DataFrame) -> DataFrame:
-    return moment_report(ratings, ["meanRating", "countRating"])
+    """count_total, then mean, sample variance and NULL count of meanRating and countRating."""
+    return _summary(ratings, ratings_summary_columns)
 
 
 # ---------------------------------------------------------------- flattening
@@ -70,18 +114,21 @@ def flatten_catalog(products: DataFrame) -> DataFrame:
     return products.select("asin", *[c.alias(n) for n, c in flatten_columns().items()])
 
 
-def flatten_catalog_summary(flat: DataFrame) -> DataFrame:
-    total = F.count(F.lit(1))
+def flatten_summary_columns(total: Column) -> list[Column]:
     rank = F.col("bestSalesRank").cast("double")
-    return flat.agg(
-        total.alias("count_total"),
+    return [
         F.avg(rank).alias("mean_bestSalesRank"),
         F.var_samp(rank).alias("variance_bestSalesRank"),
         F.count_if(F.col("category").isNull()).alias("numNulls_category"),
         F.count_distinct("category").alias("countDistinct_category"),
         F.count_if(F.col("bestSalesCategory").isNull()).alias("numNulls_bestSalesCategory"),
         F.count_distinct("bestSalesCategory").alias("countDistinct_bestSalesCategory"),
-    )
+    ]
+
+
+def flatten_catalog_summary(flat: DataFrame) -> DataFrame:
+    """count_total, mean and variance of the first sales rank, NULL and distinct counts of the categories."""
+    return _summary(flat, flatten_summary_columns)
 
 
 # ---------------------------------------------------------------- related products
@@ -130,8 +177,13 @@ def related_prices(products: DataFrame, relation: str = ALSO_VIEWED) -> DataFram
     )
 
 
+def related_summary_columns(total: Column) -> list[Column]:
+    return [*moment_columns("meanPriceAlsoViewed", total), *moment_columns("countAlsoViewed", total)]
+
+
 def related_prices_summary(rel: DataFrame) -> DataFrame:
-    return moment_report(rel, ["meanPriceAlsoViewed", "countAlsoViewed"])
+    """count_total, then mean, sample variance and NULL count of both related-price columns."""
+    return _summary(rel, related_summary_columns)
 
 
 def never_listed_mean_price(products: DataFrame, relation: str = ALSO_VIEWED) -> DataFrame:
@@ -276,9 +328,8 @@ def impute_catalog(products: DataFrame, approximate: bool = False) -> DataFrame:
     return filled.select("asin", *[c.alias(n) for n, c in impute_columns().items()])
 
 
-def impute_catalog_summary(imputed: DataFrame) -> DataFrame:
-    total = F.count(F.lit(1))
-    aggs = [total.alias("count_total")]
+def impute_summary_columns(total: Column) -> list[Column]:
+    aggs = []
     for c in ("meanImputedPrice", "medianImputedPrice"):
         x = F.col(c).cast("double")
         aggs += [
@@ -291,7 +342,12 @@ def impute_catalog_summary(imputed: DataFrame) -> DataFrame:
             "numUnknowns_unknownImputedTitle"
         )
     )
-    return imputed.agg(*aggs)
+    return aggs
+
+
+def impute_catalog_summary(imputed: DataFrame) -> DataFrame:
+    """count_total, mean, variance and NULL count of both imputed prices, and 'unknown' titles."""
+    return _summary(imputed, impute_summary_columns)
 
 
 # ---------------------------------------------------------------- combined tables

@@ -11,6 +11,7 @@ recomputed after a lost executor.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,6 +26,8 @@ DEPTH_GRID = (5, 7, 9, 12)
 FIT_FRACTION = 0.75
 SEED = 102
 MAX_BINS = 32
+# Trees of the depth search fitted at the same time (concurrent Spark jobs).
+PARALLELISM = 4
 
 _UNIT = float(2**53)
 
@@ -110,27 +113,35 @@ class Tuning:
 
 
 def tune_rating_tree(
-    train: DataFrame, depths: Sequence[int] = DEPTH_GRID, seed: int = SEED, fit_fraction: float = FIT_FRACTION
+    train: DataFrame,
+    depths: Sequence[int] = DEPTH_GRID,
+    seed: int = SEED,
+    fit_fraction: float = FIT_FRACTION,
+    parallelism: int = PARALLELISM,
 ) -> Tuning:
     """Fit one tree per depth on the 'fit' part, score each on the 'valid' part.
 
     The smallest validation error wins, the earlier depth on a tie. The
     split parts are persisted (memory, spilling to disk) while the trees are
-    fitted and released afterwards.
+    fitted and released afterwards; up to ``parallelism`` trees are fitted
+    at once, as concurrent Spark jobs over the shared persisted parts.
     """
     parted = train.withColumn("part", split_part("example_id", seed, fit_fraction))
     fit_part = with_feature_vector(parted.where(F.col("part") == "fit"))
     valid_part = parted.where(F.col("part") == "valid")
     fit_part.persist(StorageLevel.MEMORY_AND_DISK)
     valid_part.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit_and_score(depth: int) -> tuple[DecisionTreeRegressionModel, float]:
+        model = tree_estimator(depth, seed).fit(fit_part)
+        return model, float(rmse(predict(model, valid_part)).select("rmse").first()[0])
+
     try:
-        models, errors = {}, {}
-        for depth in depths:
-            model = tree_estimator(depth, seed).fit(fit_part)
-            err = rmse(predict(model, valid_part)).select("rmse").first()[0]
-            models[depth], errors[depth] = model, float(err)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fitted = dict(zip(depths, pool.map(fit_and_score, depths)))
     finally:
         fit_part.unpersist()
         valid_part.unpersist()
+    errors = {d: err for d, (_, err) in fitted.items()}
     chosen = min(depths, key=lambda d: (errors[d], list(depths).index(d)))
-    return Tuning(errors, chosen, models[chosen])
+    return Tuning(errors, chosen, fitted[chosen][0])

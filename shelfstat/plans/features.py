@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.operators import features as ops
-from shelfstat.sources.sinks import new_run_dir, save_flat_report, write_table
+from shelfstat.sources.sinks import new_run_dir, save_flat_report, save_report, write_table
 from shelfstat.sources.tables import read_product_catalog, read_user_reviews
 
 
@@ -106,35 +106,24 @@ def product_feature_table(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def feature_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the four catalogue feature reports, save each under its name, and list their values.
+    """Compute the four catalogue feature reports, save each under its name, and list their values.
 
-    Returns one row per (report, name) with the value as a double.
+    All four come from one aggregation over the per-product feature table
+    (one scan of each input), written once as a one-row table; the reports
+    mcr, fcs, fr and d are then saved from that row. Returns one row per
+    (report, name) with the value as a double.
     """
     run = new_run_dir(spark, "feature_reports", out_dir)
-    products = read_product_catalog(spark, data_dir)
-    reviews = read_user_reviews(spark, data_dir)
-    reports = {
-        "mcr": ops.product_ratings_summary(ops.product_ratings(products, reviews)),
-        "fcs": ops.flatten_catalog_summary(ops.flatten_catalog(products)),
-        "fr": ops.related_prices_summary(ops.related_prices(products)),
-        "d": ops.impute_catalog_summary(ops.impute_catalog(products)),
-    }
-    long = None
-    for name, report in reports.items():
-        saved = save_flat_report(report, run, name)
-        rows = saved.select(
-            F.lit(name).alias("report"),
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value"))
-                        for c in saved.columns
-                    ]
-                )
-            ).alias("entry"),
-        ).select("report", "entry.name", "entry.value")
-        long = rows if long is None else long.unionByName(rows)
-    return long
+    table = ops.product_feature_table(read_product_catalog(spark, data_dir), read_user_reviews(spark, data_dir))
+    summaries = write_table(ops.feature_summaries(table), run, "feature_summaries")
+    entries = []
+    for name, columns in ops.SUMMARY_REPORTS.items():
+        save_report(summaries.select(*columns), run, name)
+        entries += [
+            F.struct(F.lit(name).alias("report"), F.lit(c).alias("name"), F.col(c).cast("double").alias("value"))
+            for c in columns
+        ]
+    return summaries.select(F.explode(F.array(*entries)).alias("e")).select("e.report", "e.name", "e.value")
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -322,23 +311,9 @@ SELECT f.asin, r.meanRating, r.countRating, f.category, f.bestSalesCategory, f.b
 FROM f JOIN r ON f.asin = r.asin JOIN rp ON f.asin = rp.asin JOIN i ON f.asin = i.asin
 """
 
-REPORT_COLUMNS = {
-    "mcr": ["count_total", "mean_meanRating", "variance_meanRating", "numNulls_meanRating",
-            "mean_countRating", "variance_countRating", "numNulls_countRating"],
-    "fcs": ["count_total", "mean_bestSalesRank", "variance_bestSalesRank", "numNulls_category",
-            "countDistinct_category", "numNulls_bestSalesCategory", "countDistinct_bestSalesCategory"],
-    "fr": ["count_total", "mean_meanPriceAlsoViewed", "variance_meanPriceAlsoViewed",
-           "numNulls_meanPriceAlsoViewed", "mean_countAlsoViewed", "variance_countAlsoViewed",
-           "numNulls_countAlsoViewed"],
-    "d": ["count_total", "mean_meanImputedPrice", "variance_meanImputedPrice", "numNulls_meanImputedPrice",
-          "mean_medianImputedPrice", "variance_medianImputedPrice", "numNulls_medianImputedPrice",
-          "numUnknowns_unknownImputedTitle"],
-}
-
-
 def _long_rows_sql(report: str) -> str:
-    names = ", ".join(f"'{c}'" for c in REPORT_COLUMNS[report])
-    values = ", ".join(f"CAST({c} AS DOUBLE)" for c in REPORT_COLUMNS[report])
+    names = ", ".join(f"'{c}'" for c in ops.SUMMARY_REPORTS[report])
+    values = ", ".join(f"CAST({c} AS DOUBLE)" for c in ops.SUMMARY_REPORTS[report])
     return f"SELECT '{report}' AS report, unnest([{names}]) AS name, unnest([{values}]) AS value FROM {report}"
 
 

@@ -10,6 +10,7 @@ DuckDB statements in the ``*_SQL`` constants.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,17 +185,21 @@ def tune_rating_tree(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def model_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the embedding, encoding, tree and tuning jobs; save etw, ohecp, tdtrm and htdtrm.
 
+    The four jobs are independent, so they run as concurrent Spark jobs.
     Returns one row per report: its name and its JSON text as saved.
     """
     run = new_run_dir(spark, "model_reports", out_dir)
     processed = _processed(spark, data_dir)
     examples = read_rating_examples(spark, data_dir)
-    paths = {
-        "etw": save_report(embedding_report(processed)[1], run, "etw"),
-        "ohecp": save_report(enc.encoding_summary(enc.encode_categories(processed)), run, "ohecp"),
-        "tdtrm": save_report(_tree_error(examples), run, "tdtrm"),
-        "htdtrm": save_report(tuning_results(examples)[1], run, "htdtrm"),
+    reports = {
+        "etw": lambda: embedding_report(processed)[1],
+        "ohecp": lambda: enc.encoding_summary(enc.encode_categories(processed)),
+        "tdtrm": lambda: _tree_error(examples),
+        "htdtrm": lambda: tuning_results(examples)[1],
     }
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        futures = {name: pool.submit(lambda n=name, f=build: save_report(f(), run, n)) for name, build in reports.items()}
+        paths = {name: future.result() for name, future in futures.items()}
     out = None
     for name, path in paths.items():
         part = spark.read.text(path).select(F.lit(name).alias("report"), F.col("value").alias("content"))

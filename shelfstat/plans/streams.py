@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfstat.plans.features import PRODUCT_RATINGS_SQL
 from shelfstat.plans.profiling import REVIEWER_PROFILE_SQL
+from shelfstat.sources import catalog_text as decoder
 from shelfstat.sources.sinks import new_checkpoint_dir, new_run_dir, write_table
 from shelfstat.sources.tables import read_product_catalog, table_path
 from shelfstat.streaming import catalog, reviews
@@ -53,12 +54,17 @@ def reviews_without_product_stream(spark: SparkSession, data_dir: str, out_dir:
 
 
 def decode_catalog_text_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The text export decoded as it streams in, upserted by asin; failing rows quarantined."""
+    """The text export decoded as it streams in, upserted by asin; failing rows quarantined.
+
+    After the stream, the change log is compacted once into a snapshot of the
+    latest decoded row per asin; the typed table is its clean rows and the
+    quarantine its failing rows (``decoder.quarantined_rows`` of the snapshot).
+    """
     run = new_run_dir(spark, "decode_catalog_text_stream", out_dir)
     loc = _locations(spark, "decode_catalog_text_stream", run, "decoded_changes")
     catalog.run_decode_catalog_text_stream(spark, table_path(data_dir, "catalog_text"), loc)
-    write_table(catalog.quarantine_table(spark, loc), run, "quarantine")
-    return write_table(catalog.typed_catalog_table(spark, loc), run, "typed_catalog")
+    snapshot = write_table(catalog.latest_decoded(spark, loc), run, "decoded_snapshot")
+    return decoder.typed_rows(snapshot)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -49,16 +49,17 @@ def run_decode_catalog_text_stream(
     run_available_now(stream.writeStream.foreachBatch(_decode_batch(locations.output)), locations)
 
 
-def _latest(spark: SparkSession, locations: StreamLocations) -> DataFrame:
+def latest_decoded(spark: SparkSession, locations: StreamLocations) -> DataFrame:
+    """The latest decoded row per asin, with ``bad_columns`` (one aggregation)."""
     return latest_by_key(read_changelog(spark, locations.output, DECODED), ["asin"])
 
 
 def typed_catalog_table(spark: SparkSession, locations: StreamLocations) -> DataFrame:
     """The current typed catalogue: one clean decoded row per asin."""
-    return decoder.typed_rows(_latest(spark, locations))
+    return decoder.typed_rows(latest_decoded(spark, locations))
 
 
 def quarantine_table(spark: SparkSession, locations: StreamLocations) -> DataFrame:
     """The current quarantine: one row per asin whose latest copy failed to decode."""
-    return decoder.quarantined_rows(_latest(spark, locations))
+    return decoder.quarantined_rows(latest_decoded(spark, locations))
 

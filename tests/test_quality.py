@@ -24,3 +24,23 @@ def test_date_statuses_cover_every_row(spark, data_dir):
     rows = {r["status"]: r["rows"] for r in quality.review_date_consistency(spark, data_dir).collect()}
     total = spark.read.parquet(f"{data_dir}/user_reviews.parquet").count()
     assert sum(rows.values()) == total and rows.get("consistent", 0) > 0.9 * total
+
+
+def test_duplicates_match_brute_force_with_a_hot_copy(spark):
+    from collections import Counter
+
+    from shelfstat.operators.quality import REVIEW_COLUMNS, duplicate_reviews
+
+    # Made-up review rows: one review repeated as a third of all rows, copies
+    # with NULL and NaN fields, and near-copies that differ in one field.
+    hot = ("A1", "B1", "Ann", "[1, 2]", "great", 5.0, "ok", 1300000000, "03 13, 2011")
+    rows = [hot] * 40
+    rows += [("A2", None, None, None, None, float("nan"), None, 1300000001, "03 13, 2011")] * 3
+    rows += [("A3", "B2", "Bo", "[0, 0]", f"text {i}", 4.0, "s", 1300000002, "03 13, 2011") for i in range(60)]
+    rows += [("A3", "B2", "Bo", "[0, 0]", "text 1", 3.0, "s", 1300000002, "03 13, 2011")]
+    rows += [("A4", "B3", "Cy", "[0, 0]", "same", 2.0, "s", 1300000003, "03 13, 2011")] * 2
+    schema = ", ".join(f"{c} {t}" for c, t in zip(REVIEW_COLUMNS, ["string"] * 5 + ["double", "string", "bigint", "string"]))
+    got = {tuple("NaN" if isinstance(v, float) and v != v else v for v in r[:-1]): r[-1]
+           for r in duplicate_reviews(spark.createDataFrame(rows, schema)).collect()}
+    counts = Counter(tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in rows)
+    assert got == {k: n for k, n in counts.items() if n > 1}

@@ -34,7 +34,7 @@ def exploration_report_parsed(spark: SparkSession, data_dir: str, out_dir: str |
     return _save(spark, rows, "exploration_report_parsed", "results_1B_parsed", out_dir)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 _TEXT_PRICE = r"CASE WHEN regexp_full_match(price, '[0-9]+(\.[0-9]+)?') THEN CAST(price AS DOUBLE) END"
 

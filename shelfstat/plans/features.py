@@ -126,7 +126,7 @@ def feature_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return summaries.select(F.explode(F.array(*entries)).alias("e")).select("e.report", "e.name", "e.value")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 PRODUCT_RATINGS_SQL = """
 SELECT p.asin, r.meanRating, r.countRating

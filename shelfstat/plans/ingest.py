@@ -51,7 +51,7 @@ def catalog_text_quarantine(spark: SparkSession, data_dir: str, out_dir: str | N
     return decode_and_write(spark, data_dir, out_dir)[1]
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 LOAD_USER_REVIEWS_SQL = f"""
 SELECT reviewerID, asin, reviewerName, reviewText, summary,

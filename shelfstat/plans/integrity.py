@@ -32,7 +32,7 @@ def dangling_related_token(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.dangling_related_token(read_catalog_text(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 UNREVIEWED_PRODUCTS_SQL = """
 SELECT p.asin FROM product_catalog p

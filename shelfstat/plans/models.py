@@ -207,7 +207,7 @@ def model_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 TITLE_TOKENS_SQL = f"""
 SELECT asin, string_split(lower(title), ' ') AS titleArray FROM ({PROCESSED_PRODUCTS_SQL})

@@ -111,7 +111,7 @@ def rating_price_correlation_by_category(spark: SparkSession, data_dir: str) ->
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 HELPFUL_REGEX = r"\[([0-9]+), ([0-9]+)\]"
 

@@ -39,7 +39,7 @@ def rating_distribution_by_category(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 _COLUMNS = ", ".join(ops.REVIEW_COLUMNS)
 

@@ -67,7 +67,7 @@ def decode_catalog_text_stream(spark: SparkSession, data_dir: str, out_dir: str
     return decoder.typed_rows(snapshot)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 REVIEWER_PROFILE_STREAM_SQL = REVIEWER_PROFILE_SQL
 PRODUCT_RATINGS_STREAM_SQL = PRODUCT_RATINGS_SQL

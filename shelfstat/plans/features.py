@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.operators import features as ops
-from shelfstat.sources.sinks import new_run_dir, save_flat_report, save_report, write_table
+from shelfstat.sources.sinks import new_run_dir, save_flat_report, save_report, write_intermediate, write_table
 from shelfstat.sources.tables import read_product_catalog, read_user_reviews
 
 
@@ -109,13 +109,14 @@ def feature_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Compute the four catalogue feature reports, save each under its name, and list their values.
 
     All four come from one aggregation over the per-product feature table
-    (one scan of each input), written once as a one-row table; the reports
+    (one scan of each input), written once as a one-row intermediate table
+    under the shared checkpoint folder; the reports
     mcr, fcs, fr and d are then saved from that row. Returns one row per
     (report, name) with the value as a double.
     """
     run = new_run_dir(spark, "feature_reports", out_dir)
     table = ops.product_feature_table(read_product_catalog(spark, data_dir), read_user_reviews(spark, data_dir))
-    summaries = write_table(ops.feature_summaries(table), run, "feature_summaries")
+    summaries = write_intermediate(ops.feature_summaries(table), "feature_reports", "feature_summaries")
     entries = []
     for name, columns in ops.SUMMARY_REPORTS.items():
         save_report(summaries.select(*columns), run, name)

@@ -6,13 +6,12 @@ so later use scans the table instead of repeating the parse.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstat.plans.profiling import HELPFUL_REGEX
 from shelfstat.sources import catalog_text as decoder
 from shelfstat.sources.reviews import typed_reviews
-from shelfstat.sources.sinks import new_run_dir, write_table
+from shelfstat.sources.sinks import new_run_dir, write_intermediate, write_table
 from shelfstat.sources.tables import read_catalog_text, read_user_reviews
 
 
@@ -27,17 +26,14 @@ def decode_and_write(
 ) -> tuple[DataFrame, DataFrame]:
     """Decode the text export once and write both the typed and the quarantine table.
 
-    The decoded rows feed two writes, so they are persisted (memory, spilling
-    to disk) for the duration of the job and released afterwards.
+    The decoded rows feed two tables, so they are written once under the
+    shared checkpoint folder and both tables are filtered from there.
     """
     decoded = decoder.decode_catalog_text(read_catalog_text(spark, data_dir))
-    decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run = new_run_dir(spark, "decode_catalog_text", out_dir)
-        quarantine = write_table(decoder.quarantined_rows(decoded), run, "quarantine")
-        typed = write_table(decoder.typed_rows(decoded), run, "typed_catalog")
-    finally:
-        decoded.unpersist()
+    staged = write_intermediate(decoded, "decode_catalog_text", "decoded")
+    run = new_run_dir(spark, "decode_catalog_text", out_dir)
+    quarantine = write_table(decoder.quarantined_rows(staged), run, "quarantine")
+    typed = write_table(decoder.typed_rows(staged), run, "typed_catalog")
     return typed, quarantine
 
 

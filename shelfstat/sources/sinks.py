@@ -6,8 +6,9 @@ or deleted:
 * ``spark.shelfstat.outputDir`` names the output root; when it is unset, the
   session's warehouse folder (``spark.sql.warehouse.dir``) holds a
   ``shelfstat`` folder instead.
-* Streaming checkpoints go under ``spark.checkpoint.dir`` (the cluster's
-  shared checkpoint folder), falling back to the output root.
+* Streaming checkpoints, and intermediate tables written only to cut a
+  job's lineage, go under ``spark.checkpoint.dir`` (the cluster's shared
+  checkpoint folder), falling back to the output root.
 """
 
 from __future__ import annotations
@@ -77,6 +78,18 @@ def save_flat_report(df: DataFrame, run_dir: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
+def write_intermediate(df: DataFrame, job: str, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back (a lineage cut).
+
+    For results that feed several later steps of a job: they are computed
+    once, and a lost executor re-reads them instead of recomputing them.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/shelfstat/{job}/{_stamp()}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, run_dir: str, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table under ``<run_dir>/<name>`` and read it back.
 

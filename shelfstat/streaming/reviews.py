@@ -9,13 +9,13 @@ nothing may be dropped for lateness.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstat.functions.columns import helpful_part, nan_to_null, utc_year
 from shelfstat.sources.schemas import USER_REVIEWS
+from shelfstat.sources.sinks import write_intermediate
 from shelfstat.sources.tables import stream_glob
 from shelfstat.streaming.changelog import (
     append_batch,
@@ -158,18 +158,15 @@ def run_reviews_without_product_stream(
 ) -> None:
     """Append every flagged review row once to a Parquet file sink (exactly once).
 
-    The catalogue ids are read once per run and kept (memory, spilling to
-    disk) for the micro-batches' anti-joins, instead of being rescanned by
-    every batch.
+    The distinct catalogue ids are written once per run under the shared
+    checkpoint folder; every micro-batch's anti-join reads that small table
+    instead of scanning the catalogue.
     """
     spark.createDataFrame([], FLAGGED_SCHEMA).write.mode("append").parquet(locations.output)
-    catalogue = products.select("asin").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        flagged = flag_unknown_products(review_stream(spark, source, max_files_per_trigger), catalogue)
-        writer = flagged.writeStream.format("parquet").option("path", locations.output).outputMode("append")
-        run_available_now(writer, locations)
-    finally:
-        catalogue.unpersist()
+    catalogue = write_intermediate(products.select("asin").distinct(), "reviews_without_product_stream", "ids")
+    flagged = flag_unknown_products(review_stream(spark, source, max_files_per_trigger), catalogue)
+    writer = flagged.writeStream.format("parquet").option("path", locations.output).outputMode("append")
+    run_available_now(writer, locations)
 
 
 def flagged_reviews_table(spark: SparkSession, locations: StreamLocations) -> DataFrame:

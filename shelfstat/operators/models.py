@@ -14,13 +14,12 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstat.sources.sinks import write_intermediate
-
 LABEL = "overall"
 MAX_DEPTH = 5
 DEPTH_GRID = (5, 7, 9, 12)
@@ -123,22 +122,28 @@ def tune_rating_tree(
     """Fit one tree per depth on the 'fit' part, score each on the 'valid' part.
 
     The smallest validation error wins, the earlier depth on a tie. The
-    split training rows are written once under the shared checkpoint folder
-    and every fit reads them from there; up to ``parallelism`` trees are
-    fitted at once, as concurrent Spark jobs.
+    split parts are persisted (memory, spilling to disk) while the trees are
+    fitted, and released afterwards: every fit reads them several times, and
+    their lineage is one scan, so a lost partition is recomputed cheaply and
+    identically (the split is a hash of the key). Up to ``parallelism``
+    trees are fitted at once, as concurrent Spark jobs.
     """
-    parted = write_intermediate(
-        train.withColumn("part", split_part("example_id", seed, fit_fraction)), "tune_rating_tree", "split"
-    )
+    parted = train.withColumn("part", split_part("example_id", seed, fit_fraction))
     fit_part = with_feature_vector(parted.where(F.col("part") == "fit"))
     valid_part = parted.where(F.col("part") == "valid")
+    fit_part.persist(StorageLevel.MEMORY_AND_DISK)
+    valid_part.persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit_and_score(depth: int) -> tuple[DecisionTreeRegressionModel, float]:
         model = tree_estimator(depth, seed).fit(fit_part)
         return model, float(rmse(predict(model, valid_part)).select("rmse").first()[0])
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = dict(zip(depths, pool.map(fit_and_score, depths)))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fitted = dict(zip(depths, pool.map(fit_and_score, depths)))
+    finally:
+        fit_part.unpersist()
+        valid_part.unpersist()
     errors = {d: err for d, (_, err) in fitted.items()}
     chosen = min(depths, key=lambda d: (errors[d], list(depths).index(d)))
     return Tuning(errors, chosen, fitted[chosen][0])

@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "category_counts_token": profiling.category_counts_token,
     "rating_price_correlation": profiling.rating_price_correlation,
     "rating_price_correlation_by_category": profiling.rating_price_correlation_by_category,
+    "brand_summary": profiling.brand_summary,
     # integrity
     "unreviewed_products": integrity.unreviewed_products,
     "reviews_without_product": integrity.reviews_without_product,

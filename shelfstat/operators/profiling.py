@@ -208,3 +208,42 @@ def rating_price_correlation_by_category(reviews: DataFrame, products: DataFrame
     return correlation_from_prices(reviews, priced, ["category"]).select(
         "category", "n_pairs", "corr"
     )
+
+
+# ---------------------------------------------------------------- brands
+
+
+def normalised_brand(brand: str | Column = "brand") -> Column:
+    """The brand trimmed and lower-cased; NULL when missing or blank."""
+    b = F.col(brand) if isinstance(brand, str) else brand
+    return F.nullif(F.lower(F.trim(b)), F.lit(""))
+
+
+def brand_summary(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per normalised brand (NULL for none): products, distinct spellings, priced
+    products, mean price, review rows and mean rating of its products.
+
+    Reviews are reduced to one row per product before the catalogue join.
+    """
+    rating = nan_to_null("overall")
+    per_product = (
+        reviews.where(F.col("asin").isNotNull())
+        .groupBy("asin")
+        .agg(
+            F.count(F.lit(1)).alias("review_rows"),
+            F.sum(rating).alias("rating_sum"),
+            F.count(rating).alias("rating_count"),
+        )
+    )
+    catalogue = products.select(
+        "asin", "brand", normalised_brand().alias("brand_key"), nan_to_null("price").alias("p")
+    )
+    joined = catalogue.join(per_product, "asin", "left")
+    return joined.groupBy(F.col("brand_key").alias("brand")).agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_distinct("brand").alias("spellings"),
+        F.count("p").alias("n_priced"),
+        F.avg("p").alias("mean_price"),
+        F.coalesce(F.sum("review_rows"), F.lit(0)).alias("reviews"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rating_count")).alias("mean_rating"),
+    )

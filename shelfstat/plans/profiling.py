@@ -111,6 +111,11 @@ def rating_price_correlation_by_category(spark: SparkSession, data_dir: str) ->
     )
 
 
+def brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, spellings, prices, review volume and mean rating per normalised brand."""
+    return ops.brand_summary(read_product_catalog(spark, data_dir), read_user_reviews(spark, data_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 HELPFUL_REGEX = r"\[([0-9]+), ([0-9]+)\]"
@@ -238,3 +243,20 @@ SELECT corr, n_pairs FROM (SELECT {CORRELATION_AGGS_SQL} FROM ({_JOINED_REVIEWS}
 RATING_PRICE_CORRELATION_BY_CATEGORY_SQL = f"""
 SELECT category, {CORRELATION_AGGS_SQL} FROM ({_JOINED_REVIEWS}) GROUP BY category
 """
+
+BRAND_SUMMARY_SQL = """
+WITH r AS (
+    SELECT asin, count(*) AS review_rows,
+           sum(CASE WHEN isnan(overall) THEN NULL ELSE overall END) AS rating_sum,
+           count(CASE WHEN isnan(overall) THEN NULL ELSE overall END) AS rating_count
+    FROM user_reviews WHERE asin IS NOT NULL GROUP BY asin
+)
+SELECT nullif(lower(trim(p.brand)), '') AS brand, count(*) AS products,
+       count(DISTINCT p.brand) AS spellings,
+       count(CASE WHEN isnan(p.price) THEN NULL ELSE p.price END) AS n_priced,
+       avg(CASE WHEN isnan(p.price) THEN NULL ELSE p.price END) AS mean_price,
+       CAST(coalesce(sum(r.review_rows), 0) AS BIGINT) AS reviews,
+       sum(r.rating_sum) / sum(r.rating_count) AS mean_rating
+FROM product_catalog p LEFT JOIN r ON p.asin = r.asin
+GROUP BY 1
+"""

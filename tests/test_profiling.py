@@ -24,6 +24,7 @@ CASES = [
     ("reviews_without_product", integrity.reviews_without_product, integrity.REVIEWS_WITHOUT_PRODUCT_SQL),
     ("dangling_related", integrity.dangling_related, integrity.DANGLING_RELATED_SQL),
     ("dangling_related_token", integrity.dangling_related_token, integrity.DANGLING_RELATED_TOKEN_SQL),
+    ("brand_summary", profiling.brand_summary, profiling.BRAND_SUMMARY_SQL),
     ("exploration_report", exploration.exploration_report, exploration.EXPLORATION_REPORT_SQL),
     ("exploration_report_parsed", exploration.exploration_report_parsed,
      exploration.EXPLORATION_REPORT_PARSED_SQL),

@@ -146,3 +146,24 @@ def test_tuning_picks_the_smallest_validation_error(spark, data_dir):
     best = min(rows, key=lambda r: (r["valid_rmse"], r["max_depth"]))
     assert chosen[0]["max_depth"] == best["max_depth"]
     assert chosen[0]["test_rmse"] is not None and all(r["test_rmse"] is None for r in rows if not r["chosen"])
+
+
+def test_model_reports_save_all_four(spark, data_dir):
+    import json
+
+    reports = {r["report"]: json.loads(r["content"]) for r in plans.model_reports(spark, data_dir).collect()}
+    assert set(reports) == {"etw", "ohecp", "tdtrm", "htdtrm"}
+    etw = reports["etw"]
+    assert {"count_total", "size_vocabulary", "word_0_synonyms", "word_1_synonyms", "word_2_synonyms"} <= set(etw)
+    assert all(len(etw[f"word_{i}_synonyms"]) <= 10 for i in range(3))
+    ohecp = reports["ohecp"]
+    assert math.isclose(sum(ohecp["meanVector_categoryOneHot"]), 1.0, rel_tol=1e-9)
+    assert ohecp["count_total"] == etw["count_total"]
+    tuned = {r["max_depth"]: r for r in plans.tune_rating_tree(spark, data_dir).collect()}
+    htdtrm = reports["htdtrm"]
+    for d, row in tuned.items():
+        assert math.isclose(htdtrm[f"valid_rmse_depth_{d}"], row["valid_rmse"], rel_tol=1e-9)
+    chosen = next(r for r in tuned.values() if r["chosen"])
+    assert math.isclose(htdtrm["test_rmse"], chosen["test_rmse"], rel_tol=1e-9)
+    tree = plans.fit_rating_tree(spark, data_dir).collect()[0]
+    assert math.isclose(reports["tdtrm"]["test_rmse"], tree["test_rmse"], rel_tol=1e-9)

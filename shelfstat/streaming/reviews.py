@@ -140,13 +140,21 @@ def product_ratings_table(spark: SparkSession, products: DataFrame, locations: S
 # ---------------------------------------------------------------- unknown products
 
 FLAGGED_COLUMNS = ("reviewerID", "asin", "unixReviewTime")
+# Catalogue ids broadcast to every micro-batch at most (about 30 bytes each);
+# a larger catalogue is joined by shuffling each batch instead.
+BROADCAST_ID_LIMIT = 5_000_000
 FLAGGED_SCHEMA = T.StructType([f for f in USER_REVIEWS.fields if f.name in FLAGGED_COLUMNS])
 
 
 def flag_unknown_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Review rows whose product id is set but names no catalogue product."""
+    """Review rows whose product id is set but names no catalogue product.
+
+    ``products`` may be a table of ids alone (kept as given, with any join
+    hint it carries) or a wider catalogue.
+    """
     named = reviews.where(F.col("asin").isNotNull())
-    return named.join(products.select("asin"), "asin", "left_anti").select(*FLAGGED_COLUMNS)
+    ids = products if products.columns == ["asin"] else products.select("asin")
+    return named.join(ids, "asin", "left_anti").select(*FLAGGED_COLUMNS)
 
 
 def run_reviews_without_product_stream(
@@ -160,10 +168,14 @@ def run_reviews_without_product_stream(
 
     The distinct catalogue ids are written once per run under the shared
     checkpoint folder; every micro-batch's anti-join reads that small table
-    instead of scanning the catalogue.
+    instead of scanning the catalogue. Adaptive execution does not run
+    inside micro-batches, so the id count is checked: up to
+    ``BROADCAST_ID_LIMIT`` ids are broadcast, which keeps a hot product id
+    from loading one task; beyond it each batch is joined by shuffling.
     """
     spark.createDataFrame([], FLAGGED_SCHEMA).write.mode("append").parquet(locations.output)
-    catalogue = write_intermediate(products.select("asin").distinct(), "reviews_without_product_stream", "ids")
+    ids = write_intermediate(products.select("asin").distinct(), "reviews_without_product_stream", "ids")
+    catalogue = F.broadcast(ids) if ids.count() <= BROADCAST_ID_LIMIT else ids
     flagged = flag_unknown_products(review_stream(spark, source, max_files_per_trigger), catalogue)
     writer = flagged.writeStream.format("parquet").option("path", locations.output).outputMode("append")
     run_available_now(writer, locations)

@@ -77,3 +77,13 @@ def test_correlation_has_one_means_subquery(spark, sf0001):
     products, reviews = read_product_catalog(spark, sf0001), read_user_reviews(spark, sf0001)
     plan = plan_text(profiling.rating_price_correlation(reviews, products))
     assert plan.count("Subquery:") == 1, plan
+
+
+def test_flagging_broadcasts_a_hinted_id_table(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from shelfstat.streaming.reviews import flag_unknown_products
+
+    ids = read_product_catalog(spark, sf0001).select("asin").distinct()
+    plan = plan_text(flag_unknown_products(read_user_reviews(spark, sf0001), F.broadcast(ids)))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan, plan

@@ -84,6 +84,11 @@ def test_flagging_broadcasts_a_hinted_id_table(spark, sf0001):
 
     from shelfstat.streaming.reviews import flag_unknown_products
 
+    from tests.test_skew import session_conf
+
     ids = read_product_catalog(spark, sf0001).select("asin").distinct()
-    plan = plan_text(flag_unknown_products(read_user_reviews(spark, sf0001), F.broadcast(ids)))
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan, plan
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        hinted = plan_text(flag_unknown_products(read_user_reviews(spark, sf0001), F.broadcast(ids)))
+        plain = plan_text(flag_unknown_products(read_user_reviews(spark, sf0001), ids))
+    assert "BroadcastHashJoin" in hinted and "LeftAnti" in hinted, hinted
+    assert "BroadcastHashJoin" not in plain, plain

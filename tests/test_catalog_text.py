@@ -138,3 +138,25 @@ def test_edge_literals(spark, kind, text):
     if want_ok:
         got = [x.asDict(recursive=True) if hasattr(x, "asDict") else x for x in row["v"]]
         assert _ordered(got) == _ordered(want_value)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_decoded_export_equals_the_typed_catalogue(spark, sf001, size):
+    """The export renders the typed catalogue as text; decoding gives the typed nested values back.
+
+    (The odd tables inject NULLs into each table separately, so they are left out here.)
+    """
+    from shelfstat.sources.tables import read_product_catalog
+
+    data_dir = sf001.replace("sf0.01", size)
+    typed, _ = ingest.decode_and_write(spark, data_dir)
+    nested = ["categories", "salesRank", "related"]
+    got = {r["asin"]: r.asDict(recursive=True) for r in with_entries(typed.select("asin", *nested)).collect()}
+    want = {
+        r["asin"]: r.asDict(recursive=True)
+        for r in with_entries(read_product_catalog(spark, data_dir).select("asin", *nested)).collect()
+    }
+    assert got and set(got) <= set(want)
+    for asin, row in got.items():
+        for c in nested:
+            assert _ordered(row[c]) == _ordered(want[asin][c]), (asin, c)

@@ -188,9 +188,10 @@ def test_years_do_not_depend_on_the_session_time_zone(spark, reviews):
     from shelfstat.operators.quality import monthly_review_volume
     from tests.test_skew import session_conf
 
-    with session_conf(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with session_conf(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         got = {r["reviewerID"]: r["reviewing_since"] for r in profiling.reviewer_profile(reviews).collect()}
         months = {(r["year"], r["month"]) for r in monthly_review_volume(reviews).collect()}
-    # 1356998399 is 2012-12-31 23:59:59 UTC, already 2012-12-31 15:59 in Los Angeles.
+    # 1356998399 is 2012-12-31 23:59:59 UTC but already 2013-01-01 in Tokyo;
+    # a year taken in the session zone would say 2013.
     assert got == {"U1": 2012, "U2": 2011, "U3": 2014}
     assert (2012, 12) in months and (2013, 1) in months

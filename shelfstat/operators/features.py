@@ -10,6 +10,8 @@ priced listings by the listing product.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ SUMMARY_REPORTS = {
 }
 
 
-def _summary(df: DataFrame, columns) -> DataFrame:
+def _summary(df: DataFrame, columns: Callable[[Column], list[Column]]) -> DataFrame:
     total = F.count(F.lit(1))
     return df.agg(total.alias("count_total"), *columns(total))
 
@@ -148,9 +150,10 @@ def _priced_lists(rows: DataFrame, products: DataFrame, keys: list[str], length:
     NULL target for an empty or missing list, so the catalogue is scanned
     once. Rows without a target get a join key derived from the listing
     product that matches no product id: they spread over the join
-    partitions instead of piling up in one the way NULL keys would. The price side has one row per product; adaptive execution
-    broadcasts it when small and splits skewed partitions of popular targets
-    otherwise. Every listing of a product counts once in the mean.
+    partitions instead of piling up in one the way NULL keys would. The
+    price side has one row per product; adaptive execution broadcasts it
+    when small and splits skewed partitions of popular targets otherwise.
+    Every listing of a product counts once in the mean.
     """
     no_target = F.concat(F.lit("\u0000"), F.col("asin"))
     keyed = rows.withColumn("_key", F.coalesce(F.col("target"), no_target))

@@ -10,6 +10,7 @@ nothing may be dropped for lateness.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,14 +67,24 @@ def reviewer_state(reviews: DataFrame) -> DataFrame:
     )
 
 
-def run_reviewer_profile_stream(
+def reviewer_profile_writer(
     spark: SparkSession, source: str, locations: StreamLocations, max_files_per_trigger: int | None = None
-) -> None:
-    """Consume every review file available now, updating the profile change log."""
+) -> DataStreamWriter:
+    """The profile stream, ready to start: running state per reviewer, changes appended per batch."""
     ensure_changelog(spark, locations.output, PROFILE_STATE)
     state = reviewer_state(review_stream(spark, source, max_files_per_trigger))
-    writer = state.writeStream.outputMode("update").foreachBatch(append_batch(locations.output))
-    run_available_now(writer, locations)
+    return state.writeStream.outputMode("update").foreachBatch(append_batch(locations.output))
+
+
+def run_reviewer_profile_stream(
+    spark: SparkSession, source: str, locations: StreamLocations, max_files_per_trigger: int | None = None
+) -> None:
+    """Consume every review file available now, updating the profile change log.
+
+    For a long-running job, pass ``reviewer_profile_writer(...)`` to
+    ``runner.start_continuous`` instead.
+    """
+    run_available_now(reviewer_profile_writer(spark, source, locations, max_files_per_trigger), locations)
 
 
 def reviewer_profile_table(spark: SparkSession, locations: StreamLocations) -> DataFrame:

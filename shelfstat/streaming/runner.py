@@ -1,10 +1,10 @@
-"""Running a streaming query over everything available, from its checkpoint."""
+"""Running a streaming query from its checkpoint: over everything available, or continuously."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 @dataclass
@@ -23,3 +23,12 @@ def run_available_now(writer: DataStreamWriter, locations: StreamLocations) -> N
     """Process every input available now in micro-batches, then stop."""
     query = writer.option("checkpointLocation", locations.checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+
+
+def start_continuous(writer: DataStreamWriter, locations: StreamLocations, interval: str = "1 minute") -> StreamingQuery:
+    """Start the query with a processing-time trigger and return it (stop it with ``query.stop()``).
+
+    A later ``run_available_now`` or ``start_continuous`` with the same
+    locations resumes from the checkpoint.
+    """
+    return writer.option("checkpointLocation", locations.checkpoint).trigger(processingTime=interval).start()

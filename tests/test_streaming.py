@@ -115,3 +115,18 @@ def test_decode_stream_upserts_copies(spark, odd):
     assert typed.count() == typed.select("asin").distinct().count()
     assert _sorted_rows(typed) == _sorted_rows(batch_typed)
     assert sorted(quarantine.collect()) == sorted(batch_quarantine.collect())
+
+
+def test_continuous_run_then_resume(spark, sf001):
+    from shelfstat.streaming.runner import start_continuous
+
+    src, chunks = _split_into_files(spark, f"{sf001}/user_reviews.parquet", USER_REVIEWS, 2)
+    _append(chunks[0], src)
+    scratch = tempfile.mkdtemp(prefix="stream-run-")
+    loc = StreamLocations(checkpoint=f"{scratch}/ck", output=f"{scratch}/out")
+    query = start_continuous(reviews.reviewer_profile_writer(spark, src, loc), loc, "1 second")
+    query.processAllAvailable()
+    query.stop()
+    _append(chunks[1], src)
+    reviews.run_reviewer_profile_stream(spark, src, loc)
+    assert_same(reviews.reviewer_profile_table(spark, loc), streams.REVIEWER_PROFILE_STREAM_SQL, sf001, rel=1e-9)

@@ -75,36 +75,74 @@ def last_value_wins(m: Column) -> Column:
     return F.when(F.size(distinct) == F.size(keys), m).otherwise(F.map_from_arrays(distinct, last))
 
 
-def decode_literal(text: Column, data_type: T.DataType, skeleton: str) -> tuple[Column, Column]:
-    """(decoded value, ok flag) of one nested literal column; NULL text is ok."""
+def parse_literal(text: Column, data_type: T.DataType) -> Column:
+    """The literal text parsed into ``data_type`` (NULL when it does not parse)."""
     prepared = F.regexp_replace(text, HEX_ESCAPE, r"$1\\u00$2")
-    parsed = F.from_json(prepared, data_type, JSON_OPTIONS)
-    if isinstance(data_type, T.MapType):
-        parsed = last_value_wins(parsed)
-    outside = F.regexp_replace(text, QUOTED_STRING, "")
+    return F.from_json(prepared, data_type, JSON_OPTIONS)
+
+
+def outside_strings(text: Column) -> Column:
+    """The literal text with every quoted string removed: its punctuation skeleton."""
+    return F.regexp_replace(text, QUOTED_STRING, "")
+
+
+def literal_ok(text: Column, parsed: Column, outside: Column, skeleton: str) -> Column:
+    """True when the text is NULL, or parsed and has only the expected punctuation, balanced."""
     shape_ok = (
         outside.rlike(skeleton)
         & (_count(outside, "[") == _count(outside, "]"))
         & (_count(outside, "{") == _count(outside, "}"))
     )
-    ok = text.isNull() | F.coalesce(parsed.isNotNull() & shape_ok, F.lit(False))
-    return F.when(ok, parsed), ok
+    return text.isNull() | F.coalesce(parsed.isNotNull() & shape_ok, F.lit(False))
+
+
+def decoded_value(parsed: Column, ok: Column, data_type: T.DataType) -> Column:
+    value = last_value_wins(parsed) if isinstance(data_type, T.MapType) else parsed
+    return F.when(ok, value)
+
+
+def decode_literal(text: Column, data_type: T.DataType, skeleton: str) -> tuple[Column, Column]:
+    """(decoded value, ok flag) of one nested literal column; NULL text is ok.
+
+    A single expression for one column; ``decode_rows`` stages the same
+    steps over several projections so each literal is parsed only once.
+    """
+    parsed = parse_literal(text, data_type)
+    ok = literal_ok(text, parsed, outside_strings(text), skeleton)
+    return decoded_value(parsed, ok, data_type), ok
 
 
 def decode_rows(catalog_text: DataFrame) -> DataFrame:
-    """Typed columns of every text row plus ``bad_columns`` (failing nested columns, in order)."""
+    """Typed columns of every text row plus ``bad_columns`` (failing nested columns, in order).
+
+    Three stacked projections: parse each literal and strip its strings,
+    then check each, then assemble the values and the failing names. The
+    parse results are referenced several times, and Spark keeps a projection
+    of expensive expressions apart rather than repeating them, so every
+    literal is parsed once.
+    """
     nested = [name for name, _, _ in NESTED_COLUMNS]
-    src = catalog_text.select(
-        *[F.col(c).alias(f"{c}_text") if c in nested or c == "price" else F.col(c) for c in TYPED_COLUMNS]
+    plain = [c for c in TYPED_COLUMNS if c not in nested and c != "price"]
+    parsed = catalog_text.select(
+        *plain,
+        price_from_text("price").alias("price"),
+        *[F.col(n).alias(f"{n}_text") for n in nested],
+        *[parse_literal(F.col(n), t).alias(f"{n}_parsed") for n, t, _ in NESTED_COLUMNS],
+        *[outside_strings(F.col(n)).alias(f"{n}_outside") for n in nested],
+    )
+    checked = parsed.select(
+        *plain,
+        "price",
+        *[f"{n}_parsed" for n in nested],
+        *[
+            literal_ok(F.col(f"{n}_text"), F.col(f"{n}_parsed"), F.col(f"{n}_outside"), skel).alias(f"{n}_ok")
+            for n, _, skel in NESTED_COLUMNS
+        ],
     )
-    cols: dict[str, Column] = {"price": price_from_text(F.col("price_text"))}
-    bad = []
-    for name, data_type, skeleton in NESTED_COLUMNS:
-        value, ok = decode_literal(F.col(f"{name}_text"), data_type, skeleton)
-        cols[name] = value
-        bad.append(F.when(~ok, F.lit(name)))
-    return src.select(
-        *[cols[c].alias(c) if c in cols else F.col(c) for c in TYPED_COLUMNS],
+    values = {n: decoded_value(F.col(f"{n}_parsed"), F.col(f"{n}_ok"), t) for n, t, _ in NESTED_COLUMNS}
+    bad = [F.when(~F.col(f"{n}_ok"), F.lit(n)) for n in nested]
+    return checked.select(
+        *[values[c].alias(c) if c in values else F.col(c) for c in TYPED_COLUMNS],
         F.array_compact(F.array(*bad)).alias("bad_columns"),
     )
 

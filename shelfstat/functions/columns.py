@@ -59,16 +59,18 @@ def related_list(relation: str, related: str | Column = "related") -> Column:
 
 
 def helpful_valid(helpful: str | Column = "helpful") -> Column:
-    """True exactly when the vote text is well formed; NULL text gives False."""
-    return F.coalesce(col(helpful).rlike(HELPFUL_PATTERN), F.lit(False))
+    """True exactly when the vote text is well formed; NULL text gives False.
+
+    A match always has a non-empty first number, so the extract stands for
+    the match and no second regex pass is needed.
+    """
+    return F.coalesce(F.regexp_extract(col(helpful), HELPFUL_PATTERN, 1) != F.lit(""), F.lit(False))
 
 
 def helpful_part(index: int, helpful: str | Column = "helpful") -> Column:
     """Vote number ``index`` (1 = helpful, 2 = total) of well-formed text, else NULL."""
-    c = col(helpful)
-    return F.when(
-        helpful_valid(c), F.regexp_extract(c, HELPFUL_PATTERN, index).try_cast("bigint")
-    )
+    digits = F.regexp_extract(col(helpful), HELPFUL_PATTERN, index)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def utc_year(epoch_seconds: str | Column) -> Column:

@@ -40,17 +40,14 @@ def main_category(categories: str | Column = "categories") -> Column:
     return F.nullif(F.get(F.get(col(categories), 0), 0), F.lit(""))
 
 
-def first_sales_rank_entry(sales_rank: str | Column = "salesRank") -> Column:
-    """The first salesRank entry in stored order, as struct(key, value)."""
-    return F.get(F.map_entries(col(sales_rank)), 0)
-
-
 def best_sales_category(sales_rank: str | Column = "salesRank") -> Column:
-    return F.nullif(first_sales_rank_entry(sales_rank)["key"], F.lit(""))
+    """Key of the first salesRank entry in stored order; NULL when absent or ''."""
+    return F.nullif(F.get(F.map_keys(col(sales_rank)), 0), F.lit(""))
 
 
 def best_sales_rank(sales_rank: str | Column = "salesRank") -> Column:
-    return first_sales_rank_entry(sales_rank)["value"]
+    """Value of the first salesRank entry in stored order (kept when its key is '')."""
+    return F.get(F.map_values(col(sales_rank)), 0)
 
 
 def related_list(relation: str, related: str | Column = "related") -> Column:

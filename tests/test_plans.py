@@ -92,3 +92,15 @@ def test_flagging_broadcasts_a_hinted_id_table(spark, sf0001):
         plain = plan_text(flag_unknown_products(read_user_reviews(spark, sf0001), ids))
     assert "BroadcastHashJoin" in hinted and "LeftAnti" in hinted, hinted
     assert "BroadcastHashJoin" not in plain, plain
+
+
+def test_synonym_top_k_is_limited_before_the_shuffle(spark):
+    from shelfstat.operators.embedding import title_synonyms
+
+    # Made-up word vectors.
+    vectors = spark.createDataFrame(
+        [(f"w{i}", [float(i % 7), float(i % 5), 1.0]) for i in range(200)], "word string, vector array<double>"
+    )
+    plan = plan_text(title_synonyms(vectors, ["w1", "w2"], k=10))
+    assert "WindowGroupLimit" in plan and "Partial" in plan, plan
+    assert not [f for f in FORBIDDEN if f in plan]

@@ -59,6 +59,7 @@ JOBS: dict[str, Job] = {
     "monthly_review_volume": quality.monthly_review_volume,
     "top_reviewed_products": quality.top_reviewed_products,
     "rating_distribution_by_category": quality.rating_distribution_by_category,
+    "reviewer_rating_bias": quality.reviewer_rating_bias,
     # exploration reports
     "exploration_report": exploration.exploration_report,
     "exploration_report_parsed": exploration.exploration_report_parsed,

@@ -39,6 +39,11 @@ def rating_distribution_by_category(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def reviewer_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: rated reviews and mean rating above the reviewed products' means."""
+    return ops.reviewer_rating_bias(read_user_reviews(spark, data_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _COLUMNS = ", ".join(ops.REVIEW_COLUMNS)
@@ -93,3 +98,13 @@ SELECT category, rating, reviews, reviews / sum(reviews) OVER (PARTITION BY cate
     GROUP BY 1, 2
 )
 """
+
+REVIEWER_RATING_BIAS_SQL = """
+WITH r AS (
+    SELECT reviewerID, asin, overall AS x FROM user_reviews
+    WHERE asin IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall)
+),
+pm AS (SELECT asin, avg(x) AS m FROM r GROUP BY asin)
+SELECT r.reviewerID, count(*) AS rated_reviews, avg(r.x - pm.m) AS bias
+FROM r JOIN pm ON r.asin = pm.asin WHERE r.reviewerID IS NOT NULL GROUP BY r.reviewerID
+"""

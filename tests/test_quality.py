@@ -12,6 +12,7 @@ CASES = [
     ("top_reviewed_products", quality.top_reviewed_products, quality.TOP_REVIEWED_PRODUCTS_SQL),
     ("rating_distribution_by_category", quality.rating_distribution_by_category,
      quality.RATING_DISTRIBUTION_BY_CATEGORY_SQL),
+    ("reviewer_rating_bias", quality.reviewer_rating_bias, quality.REVIEWER_RATING_BIAS_SQL),
 ]
 
 

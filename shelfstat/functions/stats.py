@@ -34,10 +34,34 @@ def moment_columns(column: str, count_total: Column) -> list[Column]:
     ]
 
 
-def quartiles(c: Column, approximate: bool) -> Column:
-    if approximate:
-        return F.percentile_approx(c, list(QUARTILES), APPROX_ACCURACY)
-    return F.percentile(c, F.array(*[F.lit(q) for q in QUARTILES]))
+def value_counts(df: DataFrame, value: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """keys + (_v, _c): how many rows carry each non-NULL value (a distributed aggregation)."""
+    return (
+        df.where(value.isNotNull())
+        .groupBy(*keys, value.alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+
+
+def exact_percentiles(
+    df: DataFrame, value: Column, probabilities: Sequence[float], keys: Sequence[str] = ()
+) -> DataFrame:
+    """keys + ``_q``: exact percentiles (linear interpolation at p * (n - 1)) of ``value``.
+
+    Rows are first counted per distinct value, with partial aggregation, and
+    the percentile then weighs each distinct value by its count. Every
+    distinct value reaches the final merge once, so the task that merges a
+    group holds at most that group's distinct values, however many rows and
+    partitions there are.
+    """
+    counts = value_counts(df, value, keys)
+    q = F.array(*[F.lit(float(p)) for p in probabilities])
+    return counts.groupBy(*keys).agg(F.percentile(F.col("_v"), q, F.col("_c")).alias("_q"))
+
+
+def exact_percentile_scalar(df: DataFrame, value: Column, probabilities: Sequence[float]) -> Column:
+    """The array of exact percentiles of a whole column, as one scalar subquery."""
+    return exact_percentiles(df, value, probabilities).select("_q").scalar()
 
 
 def describe_long(
@@ -46,9 +70,10 @@ def describe_long(
     """count, mean, std, min, quartiles and max of each column, one row per statistic.
 
     Exact quartiles interpolate linearly between the sorted values at position
-    p * (n - 1); approximate ones come from ``percentile_approx``, whose memory
-    does not grow with the number of distinct values. Values are rounded half
-    to even to ``places`` decimals when ``places`` is set.
+    p * (n - 1), from per-value counts (see ``exact_percentiles``);
+    approximate ones come from ``percentile_approx``, whose memory does not
+    grow with the number of distinct values. Values are rounded half to even
+    to ``places`` decimals when ``places`` is set.
     """
     aggs = []
     for c in columns:
@@ -58,10 +83,19 @@ def describe_long(
             F.avg(x).alias(f"{c}\u0001mean"),
             F.stddev_samp(x).alias(f"{c}\u0001std"),
             F.min(x).alias(f"{c}\u0001min"),
-            quartiles(x, approximate).alias(f"{c}\u0001q"),
             F.max(x).alias(f"{c}\u0001max"),
         ]
+        if approximate:
+            aggs.append(F.percentile_approx(x, list(QUARTILES), APPROX_ACCURACY).alias(f"{c}\u0001q"))
     wide = df.agg(*aggs)
+    if not approximate:
+        wide = wide.select(
+            "*",
+            *[
+                exact_percentile_scalar(df, F.col(c).cast("double"), QUARTILES).alias(f"{c}\u0001q")
+                for c in columns
+            ],
+        )
     flat = []
     for c in columns:
         for stat in ("count", "mean", "std", "min"):

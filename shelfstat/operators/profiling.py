@@ -26,6 +26,8 @@ from shelfstat.functions.columns import (
 from shelfstat.functions.stats import (
     APPROX_ACCURACY,
     describe_long,
+    exact_percentile_scalar,
+    exact_percentiles,
     missing_percentages,
     pearson_from_groups,
     rating_groups,
@@ -100,33 +102,42 @@ def missing_values(df: DataFrame, exclude: Sequence[str] | None = None) -> DataF
 
 
 def price_aggregates(price: Column, approximate: bool = False) -> list[Column]:
-    median = (
-        F.percentile_approx(price, 0.5, APPROX_ACCURACY).cast("double")
-        if approximate
-        else F.median(price)
-    )
-    return [
-        F.count(price).alias("n_priced"),
-        F.avg(price).alias("mean"),
-        F.stddev_samp(price).alias("std"),
-        median.alias("median"),
-        F.min(price).alias("min"),
-        F.max(price).alias("max"),
-    ]
+    """n_priced, mean, std, (approximate median,) min and max of a price column."""
+    aggs = [F.count(price).alias("n_priced"), F.avg(price).alias("mean"), F.stddev_samp(price).alias("std")]
+    if approximate:
+        aggs.append(F.percentile_approx(price, 0.5, APPROX_ACCURACY).cast("double").alias("median"))
+    return aggs + [F.min(price).alias("min"), F.max(price).alias("max")]
+
+
+PRICE_COLUMNS = ("n_priced", "mean", "std", "median", "min", "max")
 
 
 def price_stats(
     products: DataFrame, approximate: bool = False, price: Column | None = None
 ) -> DataFrame:
-    """n_priced, mean, std, median, min and max of the prices that are not NULL or NaN."""
+    """n_priced, mean, std, median, min and max of the prices that are not NULL or NaN.
+
+    The exact median interpolates between the middle values and comes from
+    per-price counts (see ``exact_percentiles``).
+    """
     p = nan_to_null("price") if price is None else price
-    return products.agg(*price_aggregates(p, approximate))
+    stats = products.agg(*price_aggregates(p, approximate))
+    if not approximate:
+        median = F.get(exact_percentile_scalar(products, p, [0.5]), 0)
+        stats = stats.select("*", median.alias("median"))
+    return stats.select(*PRICE_COLUMNS)
 
 
 def price_stats_by_category(products: DataFrame) -> DataFrame:
     """Price statistics per main category, the NULL category included."""
-    return products.groupBy(main_category().alias("category")).agg(
-        F.count(F.lit(1)).alias("products"), *price_aggregates(nan_to_null("price"))
+    p = nan_to_null("price")
+    cat = main_category().alias("category")
+    stats = products.groupBy(cat).agg(F.count(F.lit(1)).alias("products"), *price_aggregates(p))
+    medians = exact_percentiles(products.select(cat, p.alias("p")), F.col("p"), [0.5], ["category"])
+    s, m = stats.alias("s"), medians.alias("m")
+    joined = s.join(m, F.col("s.category").eqNullSafe(F.col("m.category")), "left")
+    return joined.select(
+        "s.category", "products", "n_priced", "mean", "std", F.get("_q", 0).alias("median"), "min", "max"
     )
 
 

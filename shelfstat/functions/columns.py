@@ -29,12 +29,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def present(c: str | Column, is_float: bool = False) -> Column:
-    """True when the value is neither NULL nor (for floats) NaN."""
-    c = col(c)
-    return c.isNotNull() & ~F.isnan(c) if is_float else c.isNotNull()
-
-
 def main_category(categories: str | Column = "categories") -> Column:
     """The first element of the first category path; NULL when absent or ''."""
     return F.nullif(F.get(F.get(col(categories), 0), 0), F.lit(""))

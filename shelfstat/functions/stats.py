@@ -18,7 +18,6 @@ from shelfstat.functions.columns import col
 # Quartile probabilities of a description, and their report labels.
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_LABELS = ("25%", "50%", "75%")
-DESCRIBE_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
 # Relative rank error of approximate quantiles (percentile_approx accuracy).
 APPROX_ACCURACY = 10000

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfstat.plans import exploration, ingest, integrity, profiling
+from shelfstat.sources.schemas import TYPED_REVIEWS
 from tests.oracle import assert_same
 
 CASES = [
@@ -40,6 +41,9 @@ def test_load_user_reviews(spark, data_dir):
     # Reviews dated in milliseconds become timestamps far past year 9999, which
     # Python datetimes cannot hold, so both sides compare epoch microseconds.
     typed = ingest.load_user_reviews(spark, data_dir)
+    assert [(f.name, f.dataType) for f in typed.schema.fields] == [
+        (f.name, f.dataType) for f in TYPED_REVIEWS.fields
+    ]
     got = typed.withColumn("review_time", F.unix_micros("review_time"))
     sql = f"SELECT * REPLACE (epoch_us(review_time) AS review_time) FROM ({ingest.LOAD_USER_REVIEWS_SQL})"
     assert_same(got, sql, data_dir)

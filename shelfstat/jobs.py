@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     "related_prices_summary": features.related_prices_summary,
     "related_prices_unlisted_summary": features.related_prices_unlisted_summary,
     "related_prices_by_relation": features.related_prices_by_relation,
+    "related_price_gap": features.related_price_gap,
     "related_edges": features.related_edges,
     "sales_rank_entries": features.sales_rank_entries,
     "category_paths": features.category_paths,

@@ -180,6 +180,23 @@ def related_prices(products: DataFrame, relation: str = ALSO_VIEWED) -> DataFram
     )
 
 
+def related_price_gap(products: DataFrame, relation: str = ALSO_VIEWED) -> DataFrame:
+    """Per product: its price (NaN as NULL), the mean price of its ``relation``
+    products, and the gap between them (NULL when either is missing).
+
+    Both inputs have one row per product and the related side is already
+    partitioned by asin, so the join moves the catalogue prices only.
+    """
+    prices = products.select("asin", nan_to_null("price").alias("price"))
+    rel = related_prices(products, relation)
+    return prices.join(rel, "asin", "left").select(
+        "asin",
+        "price",
+        "meanPriceAlsoViewed",
+        (F.col("price") - F.col("meanPriceAlsoViewed")).alias("price_gap"),
+    )
+
+
 def related_summary_columns(total: Column) -> list[Column]:
     return [*moment_columns("meanPriceAlsoViewed", total), *moment_columns("countAlsoViewed", total)]
 

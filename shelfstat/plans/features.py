@@ -63,6 +63,11 @@ def related_prices_by_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.related_prices_by_relation(read_product_catalog(spark, data_dir))
 
 
+def related_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price against the mean price of its also-viewed products."""
+    return ops.related_price_gap(read_product_catalog(spark, data_dir))
+
+
 def related_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The related-product graph as an edge table."""
     return ops.related_edges(read_product_catalog(spark, data_dir))
@@ -187,6 +192,13 @@ SELECT l.asin, CAST(len(l.ids) AS INTEGER) AS countAlsoViewed, m.mean_price AS m
 FROM lists l LEFT JOIN means m ON l.asin = m.asin
 """
 
+RELATED_PRICE_GAP_SQL = f"""
+WITH rp AS ({RELATED_PRICES_SQL})
+SELECT p.asin, CASE WHEN isnan(p.price) THEN NULL ELSE p.price END AS price, rp.meanPriceAlsoViewed,
+       CASE WHEN isnan(p.price) THEN NULL ELSE p.price END - rp.meanPriceAlsoViewed AS price_gap
+FROM product_catalog p LEFT JOIN rp ON p.asin = rp.asin
+"""
+
 RELATED_PRICES_SUMMARY_SQL = f"""
 WITH r AS ({RELATED_PRICES_SQL})
 SELECT count(*) AS count_total,

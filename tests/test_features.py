@@ -15,6 +15,7 @@ CASES = [
     ("related_prices_unlisted_summary", plans.related_prices_unlisted_summary,
      plans.RELATED_PRICES_UNLISTED_SUMMARY_SQL),
     ("related_prices_by_relation", plans.related_prices_by_relation, plans.RELATED_PRICES_BY_RELATION_SQL),
+    ("related_price_gap", plans.related_price_gap, plans.RELATED_PRICE_GAP_SQL),
     ("related_edges", plans.related_edges, plans.RELATED_EDGES_SQL),
     ("sales_rank_entries", plans.sales_rank_entries, plans.SALES_RANK_ENTRIES_SQL),
     ("category_paths", plans.category_paths, plans.CATEGORY_PATHS_SQL),

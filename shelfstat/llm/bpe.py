@@ -26,12 +26,13 @@ from shelfstat.llm.words import each_text, list_column, mixed
 
 # How byte-level vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_OTHER_SPACE = frozenset(chr(code) for code in range(0x3001) if chr(code).isspace()) - {" ", "\n"}
 NONE = np.iinfo(np.int32).max
 # Pieces up to this many bytes are merged row by row in matrices, longer ones one at a time.
 LONGEST_ROW = 64
-# Bytes of text whose pieces are encoded together, and pieces kept for the next texts: both bound the memory of a task.
-TEXT_AT_ONCE = 1 << 20
-REMEMBERED_PIECES = 100_000
+# Bytes of text whose pieces are encoded together, and chunks kept for the next texts: both bound the memory of a task.
+TEXT_AT_ONCE = 1 << 22
+REMEMBERED_CHUNKS = 300_000
 
 
 class Vocabulary:
@@ -103,8 +104,8 @@ class Vocabulary:
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(rows)), at]
             over = best == NONE
-            for row, line in zip(rows[over], ids[over], strict=True):
-                done[row] = line[line >= 0]
+            for row, line, length in zip(rows[over].tolist(), ids[over], (ids[over] >= 0).sum(axis=1).tolist(), strict=True):
+                done[row] = line[:length]
             rows, ids, ranks, at, best = rows[~over], ids[~over], ranks[~over], at[~over], best[~over]
             if not len(rows):
                 break
@@ -158,11 +159,26 @@ def default_vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def _encode_texts(vocabulary: Vocabulary, texts: list[bytes], known: dict[bytes, np.ndarray], split) -> list[np.ndarray]:
-    split_texts = [[piece.encode() for piece in split(text.decode())] for text in texts]
-    new = [piece for piece in dict.fromkeys(p for pieces in split_texts for p in pieces) if piece not in known]
-    known.update(zip(new, vocabulary.encode_pieces(new), strict=True))
-    return [np.concatenate([known[p] for p in pieces]) if pieces else np.empty(0, np.int32) for pieces in split_texts]
+def _chunks(text: str, split) -> list[str]:
+    """Cut a text where the split pattern cuts it anyway: before single spaces between words.
+
+    Texts in which a space touches other white space are left to the pattern.
+    """
+    if "  " in text or " \n" in text or "\n " in text or text.endswith(" ") or not _OTHER_SPACE.isdisjoint(text):
+        return split(text)
+    first, *rest = text.split(" ")
+    return [first, *(" " + word for word in rest)]
+
+
+def _encode_texts(vocabulary: Vocabulary, texts: list[bytes], known: dict[str, bytes], split) -> list[np.ndarray]:
+    """Token ids of each text; ``known`` holds the packed ids of chunks met before, and gets the new ones."""
+    chunked = [_chunks(text.decode(), split) for text in texts]
+    # A run of letters, with one space before it, is one piece.
+    new = {chunk: [chunk] if chunk[1:].isalpha() and chunk[0] == " " else split(chunk) for chunk in set().union(*chunked).difference(known)}
+    pieces = list(set().union(*new.values()))
+    encoded = dict(zip(pieces, (ids.tobytes() for ids in vocabulary.encode_pieces([piece.encode() for piece in pieces])), strict=True))
+    known.update((chunk, b"".join([encoded[piece] for piece in parts])) for chunk, parts in new.items())
+    return [np.frombuffer(b"".join([known[chunk] for chunk in chunks]), np.int32) for chunks in chunked]
 
 
 def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", out_col: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -178,7 +194,7 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", out_co
             if size > TEXT_AT_ONCE:
                 encoded += _encode_texts(shared.value, texts, known, split)
                 texts, size = [], 0
-                if len(known) > REMEMBERED_PIECES:
+                if len(known) > REMEMBERED_CHUNKS:
                     known = {}
         return list_column(encoded + _encode_texts(shared.value, texts, known, split), pa.int32())
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Vote text that counts: '[', digits, ', ', digits, ']', e.g. "[2, 5]".
-HELPFUL_PATTERN = r"^\[([0-9]+), ([0-9]+)\]$"
+HELPFUL_PATTERN = r"^\[([0-9]+), ([0-9]+)\]\z"
 # Price text that reads as a number: digits, optionally '.' and digits.
-PRICE_TEXT_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+PRICE_TEXT_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 SECONDS_PER_DAY = 86400
 

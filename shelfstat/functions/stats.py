@@ -141,12 +141,14 @@ def pearson_from_groups(
     weight: str = "w",
     x_mean: str = "x_mean",
     x_m2: str = "x_m2",
+    x_min: str = "x_min",
+    x_max: str = "x_max",
     y: str = "y",
 ) -> DataFrame:
     """Pearson correlation of (x, y) pairs summarised per group of constant y.
 
     Each input row stands for ``weight`` pairs sharing one y value, whose x
-    values have mean ``x_mean`` and centred sum of squares ``x_m2``. This is
+    values have mean ``x_mean``, centred sum of squares ``x_m2`` and extremes ``x_min`` and ``x_max``. This is
     the shape of reviews pre-aggregated per product against the product's
     price, which keeps the per-review rows out of the shuffle.
 
@@ -168,6 +170,9 @@ def pearson_from_groups(
             F.sum(w * (xm - mx) * (yv - my)).alias("_sxy"),
             F.sum(m2 + w * (xm - mx) * (xm - mx)).alias("_sxx"),
             F.sum(w * (yv - my) * (yv - my)).alias("_syy"),
+            # Rounding can leave a sum of squares just above 0; unequal extremes prove that a side varies.
+            ((F.min(F.when(w > 0, F.col(x_min))) < F.max(F.when(w > 0, F.col(x_max))))
+             & (F.min(F.when(w > 0, yv)) < F.max(F.when(w > 0, yv)))).alias("_varies"),
         ]
 
     if keys:
@@ -182,7 +187,7 @@ def pearson_from_groups(
         sums = centred.agg(*second(F.col("_means._mx"), F.col("_means._my")))
     denom = F.sqrt(F.col("_sxx") * F.col("_syy"))
     corr = F.when(
-        (F.col("n_pairs") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0),
+        (F.col("n_pairs") >= 2) & F.col("_varies") & (F.col("_sxx") > 0) & (F.col("_syy") > 0),
         F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_sxy") / denom)),
     )
     n_pairs = F.coalesce(F.col("n_pairs"), F.lit(0)).cast("bigint")
@@ -205,5 +210,7 @@ def rating_groups(reviews: DataFrame, rating: str | Column, key: str = "asin") -
             F.count(r).alias("n"),
             F.avg(r).alias("x_mean"),
             (F.var_pop(r) * F.count(r)).alias("x_m2"),
+            F.min(r).alias("x_min"),
+            F.max(r).alias("x_max"),
         )
     )

@@ -190,6 +190,8 @@ def correlation_from_prices(
         F.when(paired, F.col("x_mean")).alias("x_mean"),
         F.when(paired, F.col("x_m2") * F.col("copies")).alias("x_m2"),
         F.when(paired, F.col("y")).alias("y"),
+        "x_min",
+        "x_max",
     )
     return pearson_from_groups(pairs, keys)
 

@@ -57,14 +57,15 @@ def decode_catalog_text_stream(spark: SparkSession, data_dir: str, out_dir: str
     """The text export decoded as it streams in, upserted by asin; failing rows quarantined.
 
     After the stream, the change log is compacted once into a snapshot of the
-    latest decoded row per asin; the typed table is its clean rows and the
-    quarantine its failing rows (``decoder.quarantined_rows`` of the snapshot).
+    latest decoded row per asin; its clean rows are written as the table
+    ``catalog`` and its failing rows as ``quarantine``, both in the run folder.
     """
     run = new_run_dir(spark, "decode_catalog_text_stream", out_dir)
     loc = _locations(spark, "decode_catalog_text_stream", run, "decoded_changes")
     catalog.run_decode_catalog_text_stream(spark, table_path(data_dir, "catalog_text"), loc)
     snapshot = write_table(catalog.latest_decoded(spark, loc), run, "decoded_snapshot")
-    return decoder.typed_rows(snapshot)
+    write_table(decoder.quarantined_rows(snapshot), run, "quarantine")
+    return write_table(decoder.typed_rows(snapshot), run, "catalog")
 
 
 # ---------------------------------------------------------------- DuckDB statements

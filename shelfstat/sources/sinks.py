@@ -25,10 +25,18 @@ OUTPUT_DIR_CONF = "spark.shelfstat.outputDir"
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
+        context = spark.sparkContext
+        require_shared(context.master, context.getConf().contains("spark.sql.warehouse.dir"))
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shelfstat"
     return root.rstrip("/")
 
 
+def require_shared(master: str, warehouse_is_set: bool) -> None:
+    """Stop a job on a cluster that has no shared folder: each executor would write to its own disk."""
+    if not warehouse_is_set and master != "local" and not master.startswith("local["):
+        raise ValueError(f"Set {OUTPUT_DIR_CONF} (or spark.sql.warehouse.dir) to a folder that all executors share.")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:

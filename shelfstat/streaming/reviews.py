@@ -9,6 +9,8 @@ nothing may be dropped for lateness.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql import functions as F
@@ -151,10 +153,8 @@ def product_ratings_table(spark: SparkSession, products: DataFrame, locations: S
 # ---------------------------------------------------------------- unknown products
 
 FLAGGED_COLUMNS = ("reviewerID", "asin", "unixReviewTime")
-# Catalogue ids broadcast to every micro-batch at most (about 30 bytes each);
-# a larger catalogue is joined by shuffling each batch instead.
-BROADCAST_ID_LIMIT = 5_000_000
 FLAGGED_SCHEMA = T.StructType([f for f in USER_REVIEWS.fields if f.name in FLAGGED_COLUMNS])
+ATTEMPT_SCHEMA = T.StructType([*FLAGGED_SCHEMA.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
 
 
 def flag_unknown_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -175,23 +175,25 @@ def run_reviews_without_product_stream(
     locations: StreamLocations,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Append every flagged review row once to a Parquet file sink (exactly once).
+    """Append the flagged review rows of every micro-batch, tagged with the batch and the attempt that wrote them.
 
     The distinct catalogue ids are written once per run under the shared
-    checkpoint folder; every micro-batch's anti-join reads that small table
-    instead of scanning the catalogue. Adaptive execution does not run
-    inside micro-batches, so the id count is checked: up to
-    ``BROADCAST_ID_LIMIT`` ids are broadcast, which keeps a hot product id
-    from loading one task; beyond it each batch is joined by shuffling.
+    checkpoint folder. Each batch is joined with them inside ``foreachBatch``,
+    where the planner sees both sizes and adaptive execution splits a hot
+    product id. A replayed batch is a second attempt, which readers leave out.
     """
-    spark.createDataFrame([], FLAGGED_SCHEMA).write.mode("append").parquet(locations.output)
+    spark.createDataFrame([], ATTEMPT_SCHEMA).write.mode("append").parquet(locations.output)
     ids = write_intermediate(products.select("asin").distinct(), "reviews_without_product_stream", "ids")
-    catalogue = F.broadcast(ids) if ids.count() <= BROADCAST_ID_LIMIT else ids
-    flagged = flag_unknown_products(review_stream(spark, source, max_files_per_trigger), catalogue)
-    writer = flagged.writeStream.format("parquet").option("path", locations.output).outputMode("append")
-    run_available_now(writer, locations)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tags = {"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(f"{time.time_ns():020d}")}
+        flag_unknown_products(batch, ids).withColumns(tags).write.mode("append").parquet(locations.output)
+
+    run_available_now(review_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write), locations)
 
 
 def flagged_reviews_table(spark: SparkSession, locations: StreamLocations) -> DataFrame:
-    """The committed flagged rows (the sink's metadata log hides uncommitted files)."""
-    return spark.read.schema(FLAGGED_SCHEMA).parquet(locations.output).select(*FLAGGED_COLUMNS)
+    """The flagged rows, each batch as its first attempt wrote it."""
+    rows = spark.read.schema(ATTEMPT_SCHEMA).parquet(locations.output)
+    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(first, ["batch_id", "attempt"], "left_semi").select(*FLAGGED_COLUMNS)

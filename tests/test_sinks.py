@@ -32,3 +32,10 @@ def test_written_table_reads_back_and_is_not_overwritten(spark):
         sinks.write_table(df, run, "t")
     staged = sinks.write_intermediate(df, "sink_test", "t")
     assert staged.count() == 5
+
+
+def test_cluster_without_a_shared_folder_stops():
+    with pytest.raises(ValueError, match="all executors share"):
+        sinks.require_shared("spark://host:7077", warehouse_is_set=False)
+    sinks.require_shared("spark://host:7077", warehouse_is_set=True)
+    sinks.require_shared("local[4]", warehouse_is_set=False)

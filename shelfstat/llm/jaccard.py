@@ -10,7 +10,10 @@ for, before its whole shingle sets are compared.
 Only groups of linked documents are wanted, so large groups are never expanded
 into pairs: documents with equal shingle sets form one class; then every class
 is compared with one pivot per shared shingle; only classes that are still in
-different groups after that go through the pairwise join.
+different groups after that go through the pairwise join. Two classes that have
+too little in common with the pivot of a frequent shingle can only be linked by
+shingles that the pivot lacks, so they meet on those instead: many texts just
+below the limit then cost no comparison with every member of a large group.
 
 Defined cases: a document without words (or with NULL text) has no shingles and
 no links; fewer words than the shingle length make one shingle; repeated rows
@@ -163,9 +166,9 @@ def _document_groups(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """One row per distinct shingle set: fingerprint, node, id (smallest), component and component_id."""
     classes = _shingle_classes(texts, words, percent)
     shared = _shared_prefixes(classes)
-    links = _linked(texts, classes, _pivot_pairs(shared, percent), words, percent)
-    groups = connected_components(links, JOB)
-    more = _linked(texts, classes, _remaining_pairs(classes, shared, groups, percent), words, percent)
+    compared = _compared(texts, classes, _pivot_pairs(shared, percent), words)
+    groups = connected_components(_similar(compared, percent), JOB)
+    more = _similar(_compared(texts, classes, _remaining_pairs(classes, shared, compared, groups, percent), words), percent)
     known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     groups = connected_components(known.union(more), JOB)
     labelled = classes.select("fingerprint", "node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -218,39 +221,77 @@ def _close_sizes(a: str, b: str, percent: int) -> str:
 
 
 def _pivot_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """Every class with one pivot per shingle; the buckets of a frequent shingle share the best of their pivots."""
+    """Every class with one pivot per shingle; the buckets of a frequent shingle share the best of their pivots.
+
+    ``frequent``: one of the shingles that the pair shares is frequent.
+    """
     members = shared.select("shingle", "bucket", F.struct("rank", "node", "n").alias("x"), "pivot")
     hot = members.where("bucket >= 0")
     best = hot.groupBy("shingle").agg(F.min("pivot").alias("y"))
-    pairs = members.where("bucket < 0").select("x", F.col("pivot").alias("y")).union(hot.join(best, "shingle").select("x", "y"))
-    return pairs.where(f"x.node != y.node AND {_close_sizes('x.n', 'y.n', percent)}").select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    pairs = members.where("bucket < 0").select("x", F.col("pivot").alias("y"), F.lit(False).alias("frequent"))
+    pairs = pairs.union(hot.join(best, "shingle").select("x", "y", F.lit(True)))
+    pairs = pairs.where(f"x.node != y.node AND {_close_sizes('x.n', 'y.n', percent)}")
+    return pairs.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.max("frequent").alias("frequent"))
 
 
-def _remaining_pairs(classes: DataFrame, shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(classes: DataFrame, shared: DataFrame, compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs between classes that are still in different groups, by the multi-match condition.
 
     Of two classes in different groups, one at least is outside the group of
-    the shingle's most copied class, so only those classes are joined with all.
+    the shingle's most copied class, its pivot, so only those classes are
+    joined with all. Pairs that cannot be linked by what they share with the
+    pivot of a frequent shingle are left to ``_pairs_beyond_pivots``.
     """
-    rows = shared.drop("bucket", "pivot").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rows = shared.drop("pivot").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     homes = rows.groupBy("shingle").agg(F.min(F.struct("rank", "node", "component")).alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
-    homes = homes.where("low < high").select("shingle", F.col("first.component").alias("home"))
+    homes = homes.where("low < high").select("shingle", F.col("first.component").alias("home"), F.col("first.node").alias("centre"))
     # Where the prefix of x ends first, all that x shares with y lies among its shingles found here and those after its prefix.
     reach = F.count("*").over(Window.partitionBy("node")) + F.ceil(F.col("n") * percent / 100) - F.col("matches")
     ends = classes.select("node", F.struct("last", F.element_at("prefix", -1).bitwiseXOR(F.lit(-(2**63)))).alias("end"))
-    mixed = write_intermediate(rows.join(homes, "shingle").withColumn("reach", reach).join(ends, "node"), JOB, "mixed")
+    beyond = compared.where("beyond IS NOT NULL").select(F.col("a").alias("node"), F.col("b").alias("centre"), "common", "beyond")
+    mixed = rows.join(homes, "shingle").withColumn("reach", reach).join(ends, "node").join(beyond.drop("beyond"), ["node", "centre"], "left")
+    with_centre = F.expr("CASE WHEN bucket >= 0 THEN if(node = centre, n, common) END")
+    mixed = write_intermediate(mixed.withColumn("common", with_centre).drop("bucket"), JOB, "mixed")
     pairs = mixed.where("component != home").alias("x").join(mixed.alias("y"), F.expr(
         "x.shingle = y.shingle AND x.component != y.component AND (y.component = y.home OR x.node < y.node)"
         f" AND greatest(x.least, y.least) <= least(x.matches, y.matches) AND {_close_sizes('x.n', 'y.n', percent)}"
         f" AND {100 + percent} * if(x.end <= y.end, x.reach, y.reach) >= {percent} * (x.n + y.n)"
+        f" AND (x.common IS NULL OR y.common IS NULL OR {100 + percent} * least(x.common, y.common) >= {percent} * (x.n + y.n))"
     ))
-    return pairs.groupBy(F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b")).agg(
+    pairs = pairs.groupBy(F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b")).agg(
         F.count("*").alias("found"), F.min(F.expr("least(x.matches, y.matches)")).alias("asked")
     ).where("found >= asked").select("a", "b")
+    return pairs.union(_pairs_beyond_pivots(mixed, beyond, percent)).distinct()
+
 
+def _pairs_beyond_pivots(mixed: DataFrame, beyond: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that need shingles which their common pivot lacks to be similar, and share enough of them.
+
+    All that two classes share with each other and with the pivot is at most
+    what each of them shares with it.
+    """
+    classes = mixed.where("common IS NOT NULL AND node != centre").select("node", "centre", "n", "component").distinct()
+    rows = write_intermediate(classes.join(beyond, ["node", "centre"]).withColumn("shingle", F.explode("beyond")).drop("beyond"), JOB, "beyond")
+    pairs = rows.alias("x").join(rows.alias("y"), F.expr(
+        "x.centre = y.centre AND x.shingle = y.shingle AND x.component != y.component AND x.node < y.node"
+        f" AND {_close_sizes('x.n', 'y.n', percent)} AND {100 + percent} * least(x.common, y.common) < {percent} * (x.n + y.n)"
+    ))
+    shared = pairs.groupBy("x.centre", F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(
+        F.count("*").alias("found"), F.min(F.expr("least(x.common, y.common)")).alias("common"), F.min(F.expr("x.n + y.n")).alias("total"))
+    return shared.where(f"{100 + percent} * (found + common) >= {percent} * total").select("a", "b")
 
-def _linked(texts: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
+
+def _similar(compared: DataFrame, percent: int) -> DataFrame:
+    return compared.where(f"100 * common >= {percent} * (total - common)").select("a", "b")
+
+
+def _compared(texts: DataFrame, classes: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """The pairs with the number of shingles that their whole sets have in common, and the sum of both sizes.
+
+    ``beyond``: for pairs flagged as ``frequent``, the shingles of a that b lacks.
+    """
+    if "frequent" not in pairs.columns:
+        pairs = pairs.withColumn("frequent", F.lit(False))
     pairs = write_intermediate(pairs, JOB, "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = write_intermediate(nodes.join(classes, "node").select("node", F.col("id").alias("of"), "fingerprint"), JOB, "wanted")
@@ -267,5 +308,6 @@ def _linked(texts: DataFrame, classes: DataFrame, pairs: DataFrame, words: int,
     sets = sets.where("fingerprint = w.fingerprint").select("node", "w.shingles").dropDuplicates(["node"])
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-    common = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("total"))
-    return write_intermediate(common.where(f"100 * common >= {percent} * (total - common)").select("a", "b"), JOB, "similar")
+    both = both.select("a", "b", "frequent", F.size("x").alias("size"), F.size("y").alias("other"), F.array_except("x", "y").alias("beyond"))
+    return write_intermediate(both.select("a", "b", (F.col("size") - F.size("beyond")).alias("common"), (F.col("size") + F.col("other")).alias("total"),
+                                          F.when(F.col("frequent"), F.col("beyond")).alias("beyond")), JOB, "compared")

@@ -151,3 +151,27 @@ def test_empty_tables(spark, documents):
     assert jaccard.similar_documents(none).count() == mixing.mix(none).count() == sharding.interleave(none, 4).count() == 0
     assert pii.redact_identifiers(none).count() == 0
     assert not language.fit_profiles(none.withColumnRenamed("source", "lang"))
+
+
+def test_near_duplicates_around_a_large_group(spark):
+    """Made-up variants of one text on both sides of the limit, some of which are alike only in what the text lacks."""
+    rng = np.random.default_rng(7)
+    base, texts = [f"w{i}" for i in range(120)], []
+    for changes in [1] * 60 + [3] * 30 + [4] * 30 + [5] * 30:
+        words = list(base)
+        for at in rng.choice(120, changes, replace=False):
+            words[at] = f"v{rng.integers(3)}"
+        texts.append(words)
+        if changes >= 4 and len(texts) % 5 == 0:
+            texts.append([*words[:60], "more", *words[61:]])
+    rows = [(i, " ".join(words)) for i, words in enumerate([base] * 5 + texts)]
+    sets = [{tuple(text.split()[k : k + 5]) for k in range(len(text.split()) - 4)} for _, text in rows]
+    groups = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if groups[a] != groups[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((groups[a], groups[b]))
+                groups = [low if g == high else g for g in groups]
+    assert len(set(groups)) > 10
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == list(enumerate(groups))

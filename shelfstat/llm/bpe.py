@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding on padded numpy matrices.
 
-A text is split by the tokenizer's pattern; the distinct pieces of some
-documents are encoded together. Pieces of similar length form one matrix of
-token ids, and in every round each row merges its leftmost pair of the lowest
-rank, found in a hash table of all mergeable pairs. Rows close the gap that a
-merge leaves and drop out when nothing merges any more.
+Texts are split as the tokenizer's pattern does, by the classes of neighbouring
+characters; the distinct pieces of some documents are encoded together. Pieces
+of similar length form one matrix of token ids, and in every round each row
+merges its leftmost pair of the lowest rank, found in a hash table of all
+mergeable pairs. Rows close the gap that a merge leaves and drop out when
+nothing merges any more.
 
 Defined cases: NULL and empty texts have no tokens; ids that are not in the
 vocabulary raise an error when decoded.
@@ -13,6 +14,7 @@ vocabulary raise an error when decoded.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 
 import numpy as np
@@ -22,17 +24,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shelfstat.llm.words import each_text, list_column, mixed
+from shelfstat.llm.words import each_text, mixed, span_hashes
 
 # How byte-level vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_OTHER_SPACE = frozenset(chr(code) for code in range(0x3001) if chr(code).isspace()) - {" ", "\n"}
+LETTER, NUMBER, SPACE, OTHER = range(4)
 NONE = np.iinfo(np.int32).max
 # Pieces up to this many bytes are merged row by row in matrices, longer ones one at a time.
 LONGEST_ROW = 64
-# Bytes of text whose pieces are encoded together, and chunks kept for the next texts: both bound the memory of a task.
+# Rows of one matrix; small enough for the processor's cache.
+ROWS_AT_ONCE = 8192
+# Bytes of text whose pieces are encoded together, which bounds the memory of a task (a longer text is encoded alone).
 TEXT_AT_ONCE = 1 << 22
-REMEMBERED_CHUNKS = 300_000
 
 
 class Vocabulary:
@@ -43,6 +46,11 @@ class Vocabulary:
         self.tokens = np.full(max(ranks.values()) + 1, None, object)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+        known = np.frombuffer(b"".join(ranks), np.uint8)
+        ends = np.cumsum([len(token) for token in ranks])
+        hashes = span_hashes(known, np.append(0, ends[:-1]), ends)
+        order = np.argsort(hashes)
+        self.token_hashes, self.token_ranks = hashes[order], np.array(list(ranks.values()), np.int32)[order]
         self.byte_ranks = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
@@ -78,51 +86,52 @@ class Vocabulary:
             open_at, keys, slots = open_at[on], keys[on], (slots[on] + 1) % len(self.keys)
         return found
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """The token ids of each piece."""
-        encoded: list[np.ndarray] = [None] * len(pieces)
-        buckets: dict[int, list[int]] = {}
-        for i, piece in enumerate(pieces):
-            if (rank := self.ranks.get(piece)) is not None:
-                encoded[i] = np.array([rank], np.int32)
-            elif len(piece) > LONGEST_ROW:
-                encoded[i] = self._merge_long(self.byte_ranks[np.frombuffer(piece, np.uint8)])
-            else:
-                buckets.setdefault((len(piece) + 3) // 4 * 4, []).append(i)
-        for width, members in buckets.items():
-            for row, i in zip(self._merge_rows([pieces[i] for i in members], width), members, strict=True):
-                encoded[i] = row
-        return encoded
-
-    def _merge_rows(self, pieces: list[bytes], width: int) -> list[np.ndarray]:
-        lengths = np.array([len(p) for p in pieces])
-        data = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
-        ids = np.where(np.arange(width) < lengths[:, None], self.byte_ranks[data], -1)
-        ranks = self.pair_ranks(ids[:, :-1], ids[:, 1:])
-        done, rows = [None] * len(pieces), np.arange(len(pieces))
-        while len(rows):
+    def encode_pieces(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of pieces of ``data``, given with their hashes: all ids, and where those of each piece begin and how many they are."""
+        offsets = np.cumsum(lengths) - lengths
+        ids, counts = np.empty(int(lengths.sum()), np.int32), np.ones(len(starts), np.int64)
+        at = np.minimum(np.searchsorted(self.token_hashes, hashes), len(self.token_hashes) - 1)
+        whole = self.token_hashes[at] == hashes
+        ids[offsets[whole]] = self.token_ranks[at[whole]]
+        for i in np.flatnonzero(~whole & (lengths > LONGEST_ROW)).tolist():
+            merged = self._merge_long(self.byte_ranks[data[starts[i] : starts[i] + lengths[i]]])
+            ids[offsets[i] : offsets[i] + len(merged)], counts[i] = merged, len(merged)
+        widths = np.where(whole | (lengths > LONGEST_ROW), 0, (lengths + 3) // 4 * 4)
+        for width in range(4, LONGEST_ROW + 4, 4):
+            members = np.flatnonzero(widths == width)
+            for first in range(0, len(members), ROWS_AT_ONCE):
+                rows = members[first : first + ROWS_AT_ONCE]
+                places = np.minimum(starts[rows, None] + np.arange(width), len(data) - 1)
+                line = np.where(np.arange(width) < lengths[rows, None], self.byte_ranks[data[places]], -1)
+                self._merge_rows(line, rows, offsets, ids, counts)
+        return ids, offsets, counts
+
+    def _merge_rows(self, lines: np.ndarray, rows: np.ndarray, offsets: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Merge the padded ``lines`` of the pieces ``rows`` to the end; write their tokens to ``ids`` and ``counts``."""
+
+        def finish(lines, rows):
+            filled = lines >= 0
+            row, column = np.nonzero(filled)
+            ids[offsets[rows][row] + column] = lines[filled]
+            counts[rows] = filled.sum(axis=1)
+
+        ranks = self.pair_ranks(lines[:, :-1], lines[:, 1:])
+        while len(rows) and ranks.shape[1]:
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(rows)), at]
             over = best == NONE
-            for row, line, length in zip(rows[over].tolist(), ids[over], (ids[over] >= 0).sum(axis=1).tolist(), strict=True):
-                done[row] = line[:length]
-            rows, ids, ranks, at, best = rows[~over], ids[~over], ranks[~over], at[~over], best[~over]
-            if not len(rows):
-                break
+            finish(lines[over], rows[over])
+            rows, lines, ranks, at, best = rows[~over], lines[~over], ranks[~over], at[~over], best[~over]
             every = np.arange(len(rows))
-            ids[every, at] = best
-            keep = np.ones(ids.shape, bool)
+            lines[every, at] = best
+            keep = np.ones(lines.shape, bool)
             keep[every, at + 1] = False
-            ids = ids[keep].reshape(len(rows), -1)
-            ranks = ranks[keep[:, 1:]].reshape(len(rows), -1)
-            if not ranks.shape[1]:
-                for row, line in zip(rows, ids, strict=True):
-                    done[row] = line[line >= 0]
-                break
-            left, right = np.maximum(at - 1, 0), np.minimum(at, ranks.shape[1] - 1)
-            for near in (left, right):
-                ranks[every, near] = self.pair_ranks(ids[every, near], ids[every, near + 1])
-        return done
+            lines = lines[keep].reshape(len(rows), keep.shape[1] - 1)
+            ranks = ranks[keep[:, 1:]].reshape(len(rows), keep.shape[1] - 2)
+            if ranks.shape[1]:
+                for near in (np.maximum(at - 1, 0), np.minimum(at, ranks.shape[1] - 1)):
+                    ranks[every, near] = self.pair_ranks(lines[every, near], lines[every, near + 1])
+        finish(lines, rows)
 
     def _merge_long(self, ids: np.ndarray) -> np.ndarray:
         """As a row of the matrix, but with all places of the lowest pair at once where that changes nothing."""
@@ -159,44 +168,80 @@ def default_vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def _chunks(text: str, split) -> list[str]:
-    """Cut a text where the split pattern cuts it anyway: before single spaces between words.
-
-    Texts in which a space touches other white space are left to the pattern.
-    """
-    if "  " in text or " \n" in text or "\n " in text or text.endswith(" ") or not _OTHER_SPACE.isdisjoint(text):
-        return split(text)
-    first, *rest = text.split(" ")
-    return [first, *(" " + word for word in rest)]
-
-
-def _encode_texts(vocabulary: Vocabulary, texts: list[bytes], known: dict[str, bytes], split) -> list[np.ndarray]:
-    """Token ids of each text; ``known`` holds the packed ids of chunks met before, and gets the new ones."""
-    chunked = [_chunks(text.decode(), split) for text in texts]
-    # A run of letters, with one space before it, is one piece.
-    new = {chunk: [chunk] if chunk[1:].isalpha() and chunk[0] == " " else split(chunk) for chunk in set().union(*chunked).difference(known)}
-    pieces = list(set().union(*new.values()))
-    encoded = dict(zip(pieces, (ids.tobytes() for ids in vocabulary.encode_pieces([piece.encode() for piece in pieces])), strict=True))
-    known.update((chunk, b"".join([encoded[piece] for piece in parts])) for chunk, parts in new.items())
-    return [np.frombuffer(b"".join([known[chunk] for chunk in chunks]), np.int32) for chunks in chunked]
-
-
-def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", out_col: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
+@functools.cache
+def _character_classes() -> np.ndarray:
+    """The class of every code point, as the split pattern tells them apart."""
+    every, classes = "".join(map(chr, range(0x110000))), np.full(0x110000, OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for run in regex.finditer(pattern, every):
+            classes[run.start() : run.end()] = kind
+    return classes
+
+
+def piece_starts(codes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where the pieces of ``SPLIT_PATTERN`` start in joined texts, given as code points and the texts' starts."""
+    classes = _character_classes()[codes]
+    first = np.zeros(len(codes), bool)
+    first[texts[texts < len(codes)]] = True
+    starts = first.copy()
+    starts[1:] |= classes[1:] != classes[:-1]
+    # The last white space before a word stands alone, or begins the word's piece if it is a plain space.
+    after = np.flatnonzero(starts[1:] & ~first[1:] & (classes[:-1] == SPACE)) + 1
+    starts[after - 1] = True
+    starts[after[codes[after - 1] == 32]] = False
+    # Contractions: an apostrophe that begins a piece takes the letters of its ending with it.
+    padded = np.append(codes, [0, 0, 0])
+    inside = np.append(~first, [False, False, False])
+    marks = np.flatnonzero(starts & (codes == ord("'")))
+    marks = marks[inside[marks + 1]]
+    for ending in ("s", "t", "re", "ve", "m", "ll", "d"):
+        found = marks[padded[marks + 1] == ord(ending[0])]
+        if len(ending) == 2:
+            found = found[inside[found + 2] & (padded[found + 2] == ord(ending[1]))]
+        starts[found + 1] = False
+        rest = found + 1 + len(ending)
+        starts[rest[rest < len(codes)]] = True
+    return np.flatnonzero(starts)
+
+
+def _encode_texts(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all texts, one after the other, and the number of ids of each."""
+    joined = b"".join(texts)
+    if not joined:
+        return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
+    data = np.frombuffer(joined, np.uint8)
+    begins = np.cumsum([0, *map(len, texts)])
+    if joined.isascii():
+        starts = piece_starts(data, begins[:-1])
+    else:
+        characters = np.flatnonzero((data & 0xC0) != 0x80)
+        codes = np.frombuffer(joined.decode().encode("utf-32-le"), np.uint32)
+        starts = characters[piece_starts(codes, np.searchsorted(characters, begins[:-1]))]
+    ends = np.append(starts[1:], len(data))
+    hashes, one, piece = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    ids, offsets, counts = vocabulary.encode_pieces(data, starts[one], (ends - starts)[one], hashes)
+    lengths = counts[piece]
+    before = np.append(0, np.cumsum(lengths))
+    places = np.repeat(offsets[piece] - before[:-1], lengths) + np.arange(before[-1])
+    return ids[places], np.diff(before[np.searchsorted(starts, begins)])
+
+
+def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", out_col: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text in ``out_col`` (array of int)."""
     shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(vocabulary_path))
 
     @F.arrow_udf("array<int>")
     def tokens(column: pa.Array) -> pa.Array:
-        split, known, encoded, texts, size = regex.compile(pattern).findall, {}, [], [], 0
+        encoded, texts, size = [], [], 0
         for text in each_text(column):
             texts.append(text)
             size += len(text)
             if size > TEXT_AT_ONCE:
-                encoded += _encode_texts(shared.value, texts, known, split)
+                encoded.append(_encode_texts(shared.value, texts))
                 texts, size = [], 0
-                if len(known) > REMEMBERED_CHUNKS:
-                    known = {}
-        return list_column(encoded + _encode_texts(shared.value, texts, known, split), pa.int32())
+        ids, lengths = zip(*encoded, _encode_texts(shared.value, texts), strict=True)
+        offsets = np.append(0, np.cumsum(np.concatenate(lengths))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
 
     return docs.withColumn(out_col, tokens(F.col(text_col).cast("binary")))
 

@@ -62,6 +62,11 @@ def ngram_hashes(words: bytes, size: int) -> np.ndarray:
     starts, ends = np.concatenate(([0], spaces + 1)), np.append(spaces, len(data))
     span = min(size, len(starts))
     starts, ends = starts[: len(starts) - span + 1], ends[span - 1 :]
+    return span_hashes(data, starts, ends)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte runs from ``starts`` to ``ends`` (exclusive); equal bytes have equal hashes."""
     powers, inverse = _power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers, out=sums[1:])

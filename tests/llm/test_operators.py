@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+import regex
 
 from shelfstat.llm import boilerplate, bpe, jaccard, language, lattice, licenses, mixing, pii, resampling, sharding
 
@@ -175,3 +176,13 @@ def test_near_duplicates_around_a_large_group(spark):
     assert len(set(groups)) > 10
     found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["component_id"]) for r in found) == list(enumerate(groups))
+
+
+def test_split_into_pieces_matches_the_pattern():
+    rng = np.random.default_rng(5)
+    parts = ["'", "s", "t", "re", "ve", "ll", "d", " ", "  ", "\n", "\t", "a", "é", "中", "1", "²", "!", "\u3000", "\u0301", "🙂"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(3000)]
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    begins = np.cumsum([0, *map(len, texts)])
+    expected = [begin + piece.start() for begin, text in zip(begins, texts) for piece in regex.finditer(bpe.SPLIT_PATTERN, text)]
+    assert bpe.piece_starts(codes, begins[:-1]).tolist() == expected

@@ -95,8 +95,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def report_shape(rows: DataFrame) -> DataFrame:
     """One row shaped {q1: {products: {...}, reviews: {...}}, q2: v, q3: {...}, q4: {...}, q5, q6}.
 
-    A NULL q4 item (the NULL category) is keyed "null", as JSON keys must be text.
+    A NULL q4 item (the NULL category) is keyed "null", as JSON keys must be
+    text; products of a category of that name are added to it.
     """
+    rows = rows.groupBy("question", F.when(F.col("question") == "q4", F.coalesce("item", F.lit("null"))).otherwise(F.col("item")).alias("item")).agg(
+        F.sum("value").alias("value"))
     q, item, value = F.col("question"), F.col("item"), F.col("value")
 
     def entries(cond: Column, key: Column) -> Column:
@@ -113,7 +116,7 @@ def report_shape(rows: DataFrame) -> DataFrame:
         ).alias("q1"),
         scalar("q2").alias("q2"),
         entries(q == "q3", item).alias("q3"),
-        entries(q == "q4", F.coalesce(item, F.lit("null"))).alias("q4"),
+        entries(q == "q4", item).alias("q4"),
         scalar("q5").cast("int").alias("q5"),
         scalar("q6").cast("int").alias("q6"),
     )

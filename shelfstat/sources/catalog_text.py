@@ -3,15 +3,15 @@
 The export holds ``categories``, ``salesRank`` and ``related`` as Python
 literal text: strings in single quotes, or in double quotes when they hold an
 apostrophe, e.g. ``{'also_bought': ['B0...'], 'also_viewed': []}``. Spark's
-JSON reader accepts single-quoted strings and backslash escapes, so
-``from_json`` decodes them natively, per row and inside code generation.
-
-Python-only escapes are rewritten first (``\\xNN`` becomes ``\\u00NN``), and
-two checks keep the decoder as strict as a literal parser: outside the quoted
-strings only the punctuation of the expected shape may appear (no bare
-numbers in string lists, no ``null``/``None``), and brackets must balance (no
-trailing text after the value). A row whose non-NULL nested text fails is set
-aside with the names of the failing columns.
+JSON reader accepts single-quoted strings, so ``from_json`` decodes them
+natively, per row and inside code generation.
+
+Python's escapes are rewritten to JSON's first; the reader rejects what is left
+(``\\N{...}`` names and cut-off escapes). With every quoted string replaced by a
+mark, the text must have exactly the expected shape: its nesting depth, no bare
+numbers in string lists, no ``null``/``None`` and nothing after the value. A row
+whose non-NULL nested text fails is set aside with the names of the failing
+columns.
 """
 
 from __future__ import annotations
@@ -25,20 +25,31 @@ from shelfstat.sources.schemas import CATEGORIES_TYPE, RELATED_TYPE, SALES_RANK_
 
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",
-    "allowBackslashEscapingAnyCharacter": "true",
     "mode": "PERMISSIVE",
 }
 
 # A quoted Python string (single or double quotes, backslash escapes inside).
 QUOTED_STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
-# \xNN escapes not preceded by an escaped backslash.
-HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
+# Escapes whose character is computed: octal codes and eight-digit code points.
+CODE_ESCAPE = r"\\(?:[0-7]{1,3}|U(?:000[0-9a-fA-F]|0010)[0-9a-fA-F]{4})"
+# Python's other escapes and what stands for them in JSON, once no escaped backslash is left.
+ESCAPES = (
+    (r"\\x([0-9a-fA-F]{2})", r"\\u00$1"),
+    (r"\\'", r"\\u0027"),
+    (r"\\a", r"\\u0007"),
+    (r"\\v", r"\\u000b"),
+    (r"\\\n", ""),
+    (r"\\(?=[^bfnrtuxUN0-7\"])", r"\\u005c"),
+)
+# A comma that ends a list or dict, or a quoted string (kept).
+LAST_COMMA = rf"({QUOTED_STRING})|,(?=\s*[\]}}])"
 
-# Characters allowed outside quoted strings, per nested column.
+# Shape of each nested column, without white space and with a quote for every string.
+STRING_LIST = r"\[(?:'(?:,')*+,?)?\]"
 NESTED_COLUMNS: tuple[tuple[str, T.DataType, str], ...] = (
-    ("categories", CATEGORIES_TYPE, r"^[\s\[\],]*$"),
-    ("salesRank", SALES_RANK_TYPE, r"^[\s{}:,0-9+-]*$"),
-    ("related", RELATED_TYPE, r"^[\s{}\[\]:,]*$"),
+    ("categories", CATEGORIES_TYPE, rf"^\[(?:{STRING_LIST}(?:,{STRING_LIST})*+,?)?\]\z"),
+    ("salesRank", SALES_RANK_TYPE, r"^\{(?:':-?[0-9]+(?:,':-?[0-9]+)*+,?)?\}\z"),
+    ("related", RELATED_TYPE, rf"^\{{(?:':{STRING_LIST}(?:,':{STRING_LIST})*+,?)?\}}\z"),
 )
 
 TYPED_COLUMNS = (
@@ -54,8 +65,27 @@ TYPED_COLUMNS = (
 )
 
 
-def _count(text: Column, ch: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+def _unicode_escape(code: Column) -> Column:
+    return F.concat(F.lit("\\u"), F.lpad(F.hex(code), 4, "0"))
+
+
+def _escape_of_code(escape: Column) -> Column:
+    """The JSON escape of an octal or eight-digit one; code points beyond 16 bits need two."""
+    octal = F.conv(F.substring(escape, 2, 3), 8, 10)
+    code = F.when(escape.startswith("\\U"), F.conv(F.substring(escape, 3, 8), 16, 10)).otherwise(octal).cast("int")
+    pair = F.concat(_unicode_escape(F.lit(0xD7C0) + F.shiftright(code, 10)), _unicode_escape(F.lit(0xDC00) + code.bitwiseAND(0x3FF)))
+    return F.when(code < 0x10000, _unicode_escape(code)).otherwise(pair)
+
+
+def json_escapes(text: Column) -> Column:
+    """Literal text with Python's string escapes written as JSON's."""
+    plain = F.replace(text, F.lit("\\\\"), F.lit("\\u005c"))
+    # Longer octal codes come before those that they begin with.
+    codes = F.sort_array(F.array_distinct(F.regexp_extract_all(plain, F.lit(CODE_ESCAPE), F.lit(0))), asc=False)
+    rewritten = F.aggregate(codes, plain, lambda done, escape: F.replace(done, escape, _escape_of_code(escape)))
+    for pattern, replacement in ESCAPES:
+        rewritten = F.regexp_replace(rewritten, pattern, replacement)
+    return F.when(F.contains(text, F.lit("\\")), rewritten).otherwise(text)
 
 
 def last_value_wins(m: Column) -> Column:
@@ -77,23 +107,17 @@ def last_value_wins(m: Column) -> Column:
 
 def parse_literal(text: Column, data_type: T.DataType) -> Column:
     """The literal text parsed into ``data_type`` (NULL when it does not parse)."""
-    prepared = F.regexp_replace(text, HEX_ESCAPE, r"$1\\u00$2")
-    return F.from_json(prepared, data_type, JSON_OPTIONS)
+    return F.from_json(F.regexp_replace(json_escapes(text), LAST_COMMA, "$1"), data_type, JSON_OPTIONS)
 
 
 def outside_strings(text: Column) -> Column:
-    """The literal text with every quoted string removed: its punctuation skeleton."""
-    return F.regexp_replace(text, QUOTED_STRING, "")
+    """The literal text without white space and with a quote for every string: its skeleton."""
+    return F.regexp_replace(F.regexp_replace(text, QUOTED_STRING, "'"), r"\s+", "")
 
 
 def literal_ok(text: Column, parsed: Column, outside: Column, skeleton: str) -> Column:
-    """True when the text is NULL, or parsed and has only the expected punctuation, balanced."""
-    shape_ok = (
-        outside.rlike(skeleton)
-        & (_count(outside, "[") == _count(outside, "]"))
-        & (_count(outside, "{") == _count(outside, "}"))
-    )
-    return text.isNull() | F.coalesce(parsed.isNotNull() & shape_ok, F.lit(False))
+    """True when the text is NULL, or parsed and of the expected shape."""
+    return text.isNull() | F.coalesce(parsed.isNotNull() & outside.rlike(skeleton), F.lit(False))
 
 
 def decoded_value(parsed: Column, ok: Column, data_type: T.DataType) -> Column:

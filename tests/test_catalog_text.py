@@ -111,6 +111,13 @@ EDGE_TEXTS = [
     ("categories", "[['a']]]"),
     ("categories", "[['Books', 'Fic"),
     ("categories", "[]"),
+    ("categories", "[[['x']]]"),
+    ("categories", "['x']"),
+    ("categories", "[['a',], ['b, ]', 'c' , ] , ]"),
+    ("categories", "[[,]]"),
+    ("categories", r"[['a\U0001F600b', 'a\101b\1\0', 'a\db\/', '\a\v\t\n', 'a\\101\\', '\"q\"', '\'']]"),
+    ("categories", r"[['\x4']]"),
+    ("categories", r"[['ok'], ['\U00110000']]"),
     ("salesRank", "{'Books': 5, 'Toys': 3}"),
     ("salesRank", "{'': 10}"),
     ("salesRank", "{}"),
@@ -121,6 +128,8 @@ EDGE_TEXTS = [
     ("salesRank", "{'Books': 12"),
     ("related", "{'also_viewed': ['P2', 'P3', 'P2'], 'also_bought': []}"),
     ("related", "{'also_viewed': [5]}"),
+    ("related", "{'a': [['x']]}"),
+    ("related", r"{'a': ['x'], 'b': ['\x4']}"),
     ("related", "{'also_viewed': ['P2'], 'also_bo"),
     ("related", "{'also_viewed': ['P2']}}"),
 ]

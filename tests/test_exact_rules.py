@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.functions.columns import HELPFUL_PATTERN, PRICE_TEXT_PATTERN
 from shelfstat.functions.selection import nth_largest
+from shelfstat.operators.exploration import report_shape
 from shelfstat.operators.profiling import rating_price_correlation_by_category
 
 
@@ -28,3 +29,10 @@ def test_nth_largest_narrows_to_the_exact_value(spark):
     ordered = sorted((r["v"] for r in values.collect()), reverse=True)
     assert [nth_largest(values, "v", n) for n in (1, 777, 25_000, 50_000)] == [ordered[n - 1] for n in (1, 777, 25_000, 50_000)]
     assert nth_largest(values, "v", 50_001) is None
+
+
+def test_a_category_named_null_shares_the_key_of_no_category(spark):
+    rows = [("q4", None, 2.0), ("q4", "null", 3.0), ("q4", "Toys", 1.0), ("q2", "", None), ("q5", "", 1.0), ("q6", "", 0.0)]
+    report = report_shape(spark.createDataFrame(rows, "question string, item string, value double")).first()
+    assert report["q4"] == {"null": 5.0, "Toys": 1.0}
+    assert (report["q2"], report["q5"], report["q6"]) == (None, 1, 0)

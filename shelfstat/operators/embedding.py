@@ -24,7 +24,9 @@ WINDOW_SIZE = 5
 MAX_ITER = 1
 STEP_SIZE = 0.025
 SEED = 102
-NUM_PARTITIONS = 4
+# Training tasks: at least so many, and one more for every so many tokens.
+MIN_PARTITIONS = 4
+TOKENS_PER_PARTITION = 5_000_000
 SYNONYMS = 10
 # Words whose nearest neighbours the embedding report lists.
 QUERY_WORDS = ("red", "bolt", "widget")
@@ -71,15 +73,16 @@ def fit_word_vectors(
     min_count: int = MIN_COUNT,
     vector_size: int = VECTOR_SIZE,
     seed: int = SEED,
-    num_partitions: int = NUM_PARTITIONS,
+    num_partitions: int | None = None,
 ) -> TitleEmbedding:
     """Train skip-gram vectors on the titles, each title one sentence.
 
     The vocabulary is counted first (one distributed aggregation) so that an
     input with no frequent token yields an empty embedding instead of a
-    failed fit.
+    failed fit. The number of training tasks grows with the number of tokens,
+    unless ``num_partitions`` sets it.
     """
-    size = title_vocabulary(title_token_counts(tokens), min_count).count()
+    size, total = title_vocabulary(title_token_counts(tokens), min_count).agg(F.count("*"), F.sum("occurrences")).first()
     if size == 0:
         return TitleEmbedding(None, 0)
     w2v = Word2Vec(
@@ -89,7 +92,7 @@ def fit_word_vectors(
         maxIter=MAX_ITER,
         stepSize=STEP_SIZE,
         seed=seed,
-        numPartitions=num_partitions,
+        numPartitions=num_partitions or max(MIN_PARTITIONS, total // TOKENS_PER_PARTITION),
         inputCol="titleArray",
         outputCol="titleVectorML",
     )

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import PCA, OneHotEncoder, PCAModel, StringIndexer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,18 +48,22 @@ class CategoryEncoding:
     """The fitted index and PCA of one encoding run, with the encoded rows."""
 
     index: StringIndexerModel
-    pca: PCAModel
+    pca: PCAModel | None
     rows: DataFrame
 
 
 def encode_categories(processed: DataFrame, k: int = PCA_COMPONENTS) -> CategoryEncoding:
     """Index, one-hot encode (no level dropped) and project on the top principal components.
 
-    Uses min(k, C) components; rows are projected without centring.
+    Uses min(k, C) components; rows are projected without centring. Without
+    any category there is no PCA and no row.
     """
     index = fit_category_index(processed)
     components = min(k, len(index.labels))
     indexed = index.transform(processed)
+    if not components:
+        empty = F.lit(None).cast(VectorUDT())
+        return CategoryEncoding(index, None, indexed.limit(0).select("*", empty.alias("categoryOneHotML"), empty.alias("categoryPCAML")))
     onehot = OneHotEncoder(
         inputCols=["categoryIndex"], outputCols=["categoryOneHotML"], dropLast=False
     ).fit(indexed)
@@ -80,7 +85,7 @@ def category_pca(encoding: CategoryEncoding) -> DataFrame:
 
 def category_pca_variance(encoding: CategoryEncoding) -> DataFrame:
     """(component, explained_variance): eigenvalue j over the sum of all eigenvalues."""
-    ratios = [float(v) for v in encoding.pca.explainedVariance.toArray()]
+    ratios = [float(v) for v in encoding.pca.explainedVariance.toArray()] if encoding.pca else []
     spark = encoding.rows.sparkSession
     return spark.createDataFrame(
         [(j + 1, r) for j, r in enumerate(ratios)], "component int, explained_variance double"
@@ -90,6 +95,9 @@ def category_pca_variance(encoding: CategoryEncoding) -> DataFrame:
 def encoding_summary(encoding: CategoryEncoding) -> DataFrame:
     """count_total, the mean one-hot vector and the mean principal-component projection."""
     rows = encoding.rows
+    if not encoding.pca:
+        none = F.array().cast("array<double>")
+        return rows.agg(F.count(F.lit(1)).alias("count_total"), none.alias("meanVector_categoryOneHot"), none.alias("meanVector_categoryPCA"))
     return rows.agg(
         F.count(F.lit(1)).alias("count_total"),
         vector_to_array(Summarizer.mean(F.col("categoryOneHotML"))).alias("meanVector_categoryOneHot"),

@@ -70,11 +70,12 @@ SELECT status, count(*) AS rows FROM (
 ) GROUP BY status
 """
 
-MONTHLY_REVIEW_VOLUME_SQL = """
+MONTHLY_REVIEW_VOLUME_SQL = f"""
 SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
        count(*) AS reviews, count(DISTINCT reviewerID) AS reviewers, count(DISTINCT asin) AS products,
        avg(CASE WHEN isnan(overall) THEN NULL ELSE overall END) AS mean_rating
-FROM (SELECT *, DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER) AS d FROM user_reviews)
+FROM (SELECT *, DATE '1970-01-01' + CAST(floor(unixReviewTime / CASE WHEN unixReviewTime >= {ops.MILLISECONDS_FROM}
+                                                                     THEN 86400000 ELSE 86400 END) AS INTEGER) AS d FROM user_reviews)
 GROUP BY 1, 2
 """
 

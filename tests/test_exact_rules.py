@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.functions.columns import HELPFUL_PATTERN, PRICE_TEXT_PATTERN
 from shelfstat.functions.selection import nth_largest
+from shelfstat.operators import encoding
 from shelfstat.operators.exploration import report_shape
 from shelfstat.operators.profiling import rating_price_correlation_by_category
 
@@ -36,3 +37,9 @@ def test_a_category_named_null_shares_the_key_of_no_category(spark):
     report = report_shape(spark.createDataFrame(rows, "question string, item string, value double")).first()
     assert report["q4"] == {"null": 5.0, "Toys": 1.0}
     assert (report["q2"], report["q5"], report["q6"]) == (None, 1, 0)
+
+
+def test_encoding_without_any_category(spark):
+    found = encoding.encode_categories(spark.createDataFrame([], "asin string, title string, category string"))
+    assert encoding.category_pca(found).collect() == encoding.category_pca_variance(found).collect() == []
+    assert tuple(encoding.encoding_summary(found).first()) == (0, [], [])

@@ -35,7 +35,7 @@ LONGEST_ROW = 64
 # Rows of one matrix; small enough for the processor's cache.
 ROWS_AT_ONCE = 8192
 # Bytes of text whose pieces are encoded together, which bounds the memory of a task (a longer text is encoded alone).
-TEXT_AT_ONCE = 1 << 22
+TEXT_AT_ONCE = 2_000_000
 
 
 class Vocabulary:

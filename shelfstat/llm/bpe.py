@@ -16,6 +16,8 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,10 @@ NONE = np.iinfo(np.int32).max
 LONGEST_ROW = 64
 # Rows of one matrix; small enough for the processor's cache.
 ROWS_AT_ONCE = 8192
-# Bytes of text whose pieces are encoded together, which bounds the memory of a task (a longer text is encoded alone).
-TEXT_AT_ONCE = 2_000_000
+# Bytes of text whose pieces are encoded together, which bounds the memory of a task; longer texts are cut.
+TEXT_AT_ONCE = 500_000
+# A space after a word always begins a new piece, so a text can be cut there.
+SAFE_CUT = re.compile(rb"(?<=[0-9A-Za-z.,;]) ")
 
 
 class Vocabulary:
@@ -171,7 +175,8 @@ def default_vocabulary_path() -> str:
 @functools.cache
 def _character_classes() -> np.ndarray:
     """The class of every code point, as the split pattern tells them apart."""
-    every, classes = "".join(map(chr, range(0x110000))), np.full(0x110000, OTHER, np.uint8)
+    every = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    classes = np.full(len(every), OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
         for run in regex.finditer(pattern, every):
             classes[run.start() : run.end()] = kind
@@ -226,21 +231,34 @@ def _encode_texts(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[np.ndarra
     return ids[places], np.diff(before[np.searchsorted(starts, begins)])
 
 
+def text_parts(text: bytes, size: int) -> Iterator[bytes]:
+    """``text`` in parts of about ``size`` bytes that can be encoded on their own; at least one part."""
+    start = 0
+    while len(text) - start > size and (cut := SAFE_CUT.search(text, start + size)):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", out_col: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text in ``out_col`` (array of int)."""
     shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(vocabulary_path))
 
     @F.arrow_udf("array<int>")
     def tokens(column: pa.Array) -> pa.Array:
-        encoded, texts, size = [], [], 0
+        encoded, parts, size, firsts, n_parts = [], [], 0, [], 0
         for text in each_text(column):
-            texts.append(text)
-            size += len(text)
-            if size > TEXT_AT_ONCE:
-                encoded.append(_encode_texts(shared.value, texts))
-                texts, size = [], 0
-        ids, lengths = zip(*encoded, _encode_texts(shared.value, texts), strict=True)
-        offsets = np.append(0, np.cumsum(np.concatenate(lengths))).astype(np.int32)
+            firsts.append(n_parts)
+            for part in text_parts(text, TEXT_AT_ONCE):
+                parts.append(part)
+                n_parts += 1
+                size += len(part)
+                if size > TEXT_AT_ONCE:
+                    encoded.append(_encode_texts(shared.value, parts))
+                    parts, size = [], 0
+        ids, lengths = zip(*encoded, _encode_texts(shared.value, parts), strict=True)
+        before = np.append(0, np.cumsum(np.concatenate(lengths)))
+        offsets = before[[*firsts, n_parts]].astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
 
     return docs.withColumn(out_col, tokens(F.col(text_col).cast("binary")))

@@ -52,6 +52,22 @@ def test_tokens_match_the_tokenizer_library(spark, documents):
         assert bytes(row["decoded"]).decode() == (row["text"] or "")
 
 
+def test_long_texts_are_encoded_in_parts(spark, monkeypatch):
+    tiktoken = pytest.importorskip("tiktoken")
+    path = bpe.default_vocabulary_path()
+    library = tiktoken.Encoding("same", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.load_vocabulary(path).ranks, special_tokens={})
+    odd = "it's  5,000 \n\n  they'll 's x. 'd\u3000\u00e9t\u00e9 , ; a"
+    for text in ("", " ", odd, odd * 9, "x" * 99, " " * 99, prose(5, 99)):
+        for size in (1, 7, 40):
+            parts = list(bpe.text_parts(text.encode(), size))
+            assert b"".join(parts) == text.encode()
+            assert [i for part in parts for i in library.encode_ordinary(part.decode())] == library.encode_ordinary(text)
+    monkeypatch.setattr(bpe, "TEXT_AT_ONCE", 50)
+    docs = spark.createDataFrame([(odd * 9,), (None,), ("",), (prose(5, 99),)], "text string")
+    for row in bpe.encode(docs, path).collect():
+        assert row["token_ids"] == library.encode_ordinary(row["text"] or "")
+
+
 def test_identifiers_by_form_and_context(spark):
     # Made-up contacts: no real person's data.
     texts = [f"please call me at +1 555 010 {n:04d} today" for n in range(8)] + [

@@ -58,9 +58,9 @@ def helpful_valid(helpful: str | Column = "helpful") -> Column:
     return F.coalesce(F.regexp_extract(col(helpful), HELPFUL_PATTERN, 1) != F.lit(""), F.lit(False))
 
 
-def helpful_part(index: int, helpful: str | Column = "helpful") -> Column:
+def helpful_part(index: int, helpful: str | Column = "helpful", pattern: str = HELPFUL_PATTERN) -> Column:
     """Vote number ``index`` (1 = helpful, 2 = total) of well-formed text, else NULL."""
-    digits = F.regexp_extract(col(helpful), HELPFUL_PATTERN, index)
+    digits = F.regexp_extract(col(helpful), pattern, index)
     return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstat.plans import exploration, features, ingest, integrity, models, profiling, quality, streams
+from shelfstat.plans import exploration, features, ingest, integrity, models, profiling, quality, review_text, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -61,6 +61,9 @@ JOBS: dict[str, Job] = {
     "top_reviewed_products": quality.top_reviewed_products,
     "rating_distribution_by_category": quality.rating_distribution_by_category,
     "reviewer_rating_bias": quality.reviewer_rating_bias,
+    "review_helpfulness_by_rating": review_text.review_helpfulness_by_rating,
+    "review_words": review_text.review_words,
+    "clean_reviews": review_text.clean_reviews,
     # exploration reports
     "exploration_report": exploration.exploration_report,
     "exploration_report_parsed": exploration.exploration_report_parsed,

@@ -32,6 +32,7 @@ from shelfstat.functions.stats import (
     pearson_from_groups,
     rating_groups,
 )
+from shelfstat.sources.sinks import write_intermediate
 
 PROFILE_COLUMNS = (
     "number_products_rated",
@@ -193,7 +194,8 @@ def correlation_from_prices(
         "x_min",
         "x_max",
     )
-    return pearson_from_groups(pairs, keys)
+    # Both passes of the correlation read the written groups, so the reviews are read once.
+    return pearson_from_groups(write_intermediate(pairs, "rating_price_correlation", "groups"), keys)
 
 
 def catalogue_prices(products: DataFrame, price: Column | None = None) -> DataFrame:

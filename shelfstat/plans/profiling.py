@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.operators import profiling as ops
-from shelfstat.sources.sinks import new_run_dir, save_report, write_table
+from shelfstat.sources.sinks import new_run_dir, save_report, write_intermediate, write_table
 from shelfstat.sources.tables import read_catalog_text, read_product_catalog, read_user_reviews
 
 
@@ -38,7 +38,11 @@ def profile_report(long: DataFrame) -> DataFrame:
 def _reviewer_profile_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None, approximate: bool, job: str
 ) -> DataFrame:
-    long = ops.reviewer_profile_summary(reviewer_profile(spark, data_dir), approximate=approximate)
+    # Every column's quartiles read the profile again, so it is written once.
+    profile = reviewer_profile(spark, data_dir)
+    if not approximate:
+        profile = write_intermediate(profile, job, "profile")
+    long = ops.reviewer_profile_summary(profile, approximate=approximate)
     run = new_run_dir(spark, job, out_dir)
     saved = write_table(long, run, "description")
     save_report(profile_report(saved), run, "results_1A")

@@ -172,10 +172,10 @@ def category_counts_token(catalog_text: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- correlation
 
 
-def correlation_from_prices(
+def rating_price_groups(
     reviews: DataFrame, priced: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Pearson correlation of review rating and product price over joined review rows.
+    """Per catalogue product: its price and the moments of its ratings, for ``pearson_from_groups``.
 
     ``priced`` holds one row per product id: ``asin``, ``y`` (price, NULL when
     missing), ``copies`` (how many catalogue rows carry that id) and the
@@ -185,7 +185,7 @@ def correlation_from_prices(
     groups = rating_groups(reviews, nan_to_null("overall"))
     joined = groups.join(priced, "asin")
     paired = F.col("y").isNotNull() & (F.col("n") > 0)
-    pairs = joined.select(
+    return joined.select(
         *keys,
         F.when(paired, F.col("n") * F.col("copies")).otherwise(F.lit(0)).alias("w"),
         F.when(paired, F.col("x_mean")).alias("x_mean"),
@@ -194,8 +194,17 @@ def correlation_from_prices(
         "x_min",
         "x_max",
     )
-    # Both passes of the correlation read the written groups, so the reviews are read once.
-    return pearson_from_groups(write_intermediate(pairs, "rating_price_correlation", "groups"), keys)
+
+
+def correlation_from_prices(
+    reviews: DataFrame, priced: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Pearson correlation of review rating and product price over joined review rows.
+
+    Both passes of the correlation read the written groups, so the reviews are read once.
+    """
+    groups = write_intermediate(rating_price_groups(reviews, priced, keys), "rating_price_correlation", "groups")
+    return pearson_from_groups(groups, keys)
 
 
 def catalogue_prices(products: DataFrame, price: Column | None = None) -> DataFrame:

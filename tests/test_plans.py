@@ -62,7 +62,7 @@ def test_feature_table_plan(spark, sf0001):
 def test_reviews_are_aggregated_before_the_catalogue_join(spark, sf0001):
     products, reviews = read_product_catalog(spark, sf0001), read_user_reviews(spark, sf0001)
     for df in (
-        profiling.rating_price_correlation(reviews, products),
+        profiling.rating_price_groups(reviews, products.selectExpr("asin", "price AS y", "1 AS copies")),
         quality.rating_distribution_by_category(products, reviews),
         features.product_ratings(products, reviews),
     ):
@@ -104,3 +104,10 @@ def test_synonym_top_k_is_limited_before_the_shuffle(spark):
     plan = plan_text(title_synonyms(vectors, ["w1", "w2"], k=10))
     assert "WindowGroupLimit" in plan and "Partial" in plan, plan
     assert not [f for f in FORBIDDEN if f in plan]
+
+
+def test_two_pass_statistics_do_not_read_the_reviews_again(spark, sf0001):
+    products, reviews = read_product_catalog(spark, sf0001), read_user_reviews(spark, sf0001)
+    assert "user_reviews.parquet" in plan_text(profiling.reviewer_profile(reviews))
+    for df in (profiling.rating_price_correlation(reviews, products), profiling.rating_price_correlation_by_category(reviews, products)):
+        assert "user_reviews.parquet" not in plan_text(df)

@@ -1,5 +1,7 @@
 """Profiling, integrity, ingest and exploration jobs against their DuckDB statements."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,3 +50,26 @@ def test_load_user_reviews(spark, data_dir):
     sql = f"SELECT * REPLACE (epoch_us(review_time) AS review_time) FROM ({ingest.LOAD_USER_REVIEWS_SQL})"
     assert_same(got, sql, data_dir)
     assert typed.count() == spark.read.parquet(f"{data_dir}/user_reviews.parquet").count()
+
+
+def saved_report(spark, out_dir: str, job: str, report: str) -> dict:
+    (row,) = spark.read.text(f"{out_dir}/{job}/*/{report}").collect()
+    return json.loads(row["value"])
+
+
+def test_saved_profile_description(spark, sf0001, tmp_path):
+    rows = profiling.reviewer_profile_summary(spark, sf0001, str(tmp_path)).collect()
+    report = saved_report(spark, str(tmp_path), "reviewer_profile_summary", "results_1A")
+    assert {(c, s, v) for c, stats in report.items() for s, v in stats.items()} == {tuple(r) for r in rows}
+
+
+def test_saved_exploration_report(spark, sf0001, tmp_path):
+    rows = exploration.exploration_report(spark, sf0001, str(tmp_path)).collect()
+    report = saved_report(spark, str(tmp_path), "exploration_report", "results_1B")
+    assert list(report) == ["q1", "q2", "q3", "q4", "q5", "q6"]
+    value = {(r["question"], r["item"]): r["value"] for r in rows}
+    for table in ("products", "reviews"):
+        assert report["q1"][table] == {i.split(".", 1)[1]: v for (q, i), v in value.items() if q == "q1" and i.startswith(table)}
+    assert report["q3"] == {i: v for (q, i), v in value.items() if q == "q3"}
+    assert report["q4"] == {"null" if i is None else i: v for (q, i), v in value.items() if q == "q4"}
+    assert [report[q] for q in ("q2", "q5", "q6")] == [value[q, ""] for q in ("q2", "q5", "q6")]

@@ -25,8 +25,18 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-# A run of characters with a digit or @ in it: what a pattern may discover.
-CANDIDATE = r"(?<![^\s\x22\x27<>,;=])(?=[^\s\x22\x27<>,;=0-9@]*+[0-9@])[^\s\x22\x27<>,;=]++"
+
+
+def _group(digits: int) -> str:
+    """A group of up to ``digits`` digits between spaces, such as (743) or 555-3824, that is no IP address."""
+    return (r"(?![0-9]++\.[0-9]++\.[0-9]++\.[0-9])\(?[0-9](?:[().-]{0,2}+[0-9]){0,%d}+\)?+"
+            r"(?=[.:!?)]*+(?:[\s\x22\x27<>,;=]|\z))" % (digits - 1))
+
+
+# What a pattern may discover: digit groups joined by single spaces, or a run of characters with a digit or @ in it.
+# Runs with enough digits for a whole number stand alone.
+CANDIDATE = (rf"(?<![^\s\x22\x27<>,;=])(?:\+?{_group(6)}(?: {_group(8)}){{1,18}}+"
+             r"|(?=[^\s\x22\x27<>,;=0-9@]*+[0-9@])[^\s\x22\x27<>,;=]++)")
 
 CONTEXT_CHARS = 60
 CONTEXT_WORDS = 2

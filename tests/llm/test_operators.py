@@ -85,6 +85,19 @@ def test_identifiers_by_form_and_context(spark):
     assert clean[12] is None
 
 
+def test_context_finds_numbers_written_in_groups(spark):
+    # Made-up contacts: no real person's data.
+    numbers = ["555 010 9999", "1 (743) 555-3824", "(743) 555-3824", "+49 30 1234", "555-010-9999"]
+    texts = [f"please call me at +1 555 010 {n:04d} today" for n in range(30)] + [f"please call me at {n} today" for n in numbers]
+    texts += ["please call me at 555-010-9998 12 times", "please call me at 555 010 9997.", "card no 4111 1111 1111 1112 thanks"]
+    texts += [f"card no {n} thanks" for n in ("4111 1111 1111 1111", "4242 4242 4242 4242", "5555 5555 5555 4444", "5105 1051 0510 5100", "4012 8888 8888 1881",
+                                              "6011 1111 1111 1117", "6011 0009 9013 9424")]
+    clean = [r["text"] for r in pii.redact_identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()]
+    assert clean[:35] == ["please call me at [PHONE] today"] * 35
+    assert clean[35:37] == ["please call me at [PHONE] 12 times", "please call me at [PHONE]."]
+    assert clean[37:] == ["card no [CARD] thanks"] * 8
+
+
 def test_licenses_with_typing_errors(spark):
     texts = ["Released under the MIT License.", "Licensd under teh Apache-License, version 2.0", "nothing here", None, "mit licensed"]
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()

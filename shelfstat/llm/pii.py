@@ -70,14 +70,17 @@ SHAPES = f"""CASE kind WHEN 'email' THEN value LIKE '%_@_%' WHEN 'ip' THEN value
 
 
 def _spans(pattern: str, found: str, rule: str, kind: str, rank: int) -> Column:
-    """The matches ``found`` that pass ``rule``, with positions summed up from the pieces of text between them."""
+    """The matches ``found`` that pass ``rule``, with positions summed up from the pieces of text between them.
+
+    ``tail`` is the end of the text up to the last match, so that the text before a span does not depend on other matches.
+    """
     none = f"cast(array() AS array<{SPAN}>)"
     return F.expr(f"""if(coalesce(size({found}), 0) > 0, aggregate(
         zip_with(slice(split(text, r'{pattern}', -1), 1, size({found})), {found}, (piece, value) -> struct(piece, value)),
-        struct(0L AS at, {none} AS spans),
-        (s, x) -> struct(s.at + length(x.piece) + length(x.value) AS at, if({rule}, concat(s.spans, array(struct(
+        struct(0L AS at, '' AS tail, {none} AS spans),
+        (s, x) -> struct(s.at + length(x.piece) + length(x.value) AS at, right(concat(s.tail, x.piece, x.value), {CONTEXT_CHARS}) AS tail, if({rule}, concat(s.spans, array(struct(
             s.at + length(x.piece) AS start, {rank} AS rank, s.at + length(x.piece) + length(x.value) AS stop, '{kind}' AS kind,
-            x.value AS value, right(x.piece, {CONTEXT_CHARS}) AS before))), s.spans) AS spans)).spans, {none})""")
+            x.value AS value, right(concat(s.tail, x.piece), {CONTEXT_CHARS}) AS before))), s.spans) AS spans)).spans, {none})""")
 
 
 def _sure_and_candidate_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -96,8 +99,12 @@ def _sure_and_candidate_spans(docs: DataFrame, id_col: str, text_col: str) -> Da
 
 
 def _context(before: str) -> Column:
-    """The last words before a string, lower-cased; NULL if there is none."""
-    words = F.filter(F.split(F.lower(before), r"\s+"), lambda word: word != "")
+    """The last words before a string, lower-cased; NULL if there is none.
+
+    Words with a digit or @, and a first word that may be cut off, all count as the word 0.
+    """
+    marked = F.regexp_replace(F.lower(before), rf"^(?=[\s\S]{{{CONTEXT_CHARS}}})\S++|[^\s0-9@]*+[0-9@]\S*+", "0")
+    words = F.filter(F.split(marked, r"\s+"), lambda word: word != "")
     last = F.slice(words, -F.least(F.lit(CONTEXT_WORDS), F.size(words)), F.lit(CONTEXT_WORDS))
     return F.when(F.size(words) > 0, F.array_join(last, " "))
 

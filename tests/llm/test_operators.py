@@ -98,6 +98,13 @@ def test_context_finds_numbers_written_in_groups(spark):
     assert clean[37:] == ["card no [CARD] thanks"] * 8
 
 
+def test_context_reaches_over_other_identifiers(spark):
+    # Made-up contacts: no real person's data.
+    texts = [f"mail x{n}@example.org phone +1 555 010 {n:04d}" for n in range(18)] + ["mail y@example.org phone 555-010-9999", "mail z7@example.org phone 555 010 9998"]
+    clean = pii.redact_identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert [r["text"] for r in clean.collect()] == ["mail [EMAIL] phone [PHONE]"] * 20
+
+
 def test_licenses_with_typing_errors(spark):
     texts = ["Released under the MIT License.", "Licensd under teh Apache-License, version 2.0", "nothing here", None, "mit licensed"]
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()

@@ -154,7 +154,9 @@ def product_ratings_table(spark: SparkSession, products: DataFrame, locations: S
 
 FLAGGED_COLUMNS = ("reviewerID", "asin", "unixReviewTime")
 FLAGGED_SCHEMA = T.StructType([f for f in USER_REVIEWS.fields if f.name in FLAGGED_COLUMNS])
-ATTEMPT_SCHEMA = T.StructType([*FLAGGED_SCHEMA.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+# ``finished`` is set in the one row without a review that follows the last row of an attempt.
+ATTEMPT_SCHEMA = T.StructType([*FLAGGED_SCHEMA.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
+                               T.StructField("finished", T.BooleanType())])
 
 
 def flag_unknown_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -180,7 +182,9 @@ def run_reviews_without_product_stream(
     The distinct catalogue ids are written once per run under the shared
     checkpoint folder. Each batch is joined with them inside ``foreachBatch``,
     where the planner sees both sizes and adaptive execution splits a hot
-    product id. A replayed batch is a second attempt, which readers leave out.
+    product id. A replayed batch is a further attempt. An attempt that was cut
+    off may have left some of its rows, so each one is marked when all of its
+    rows are in place, and readers take one finished attempt per batch.
     """
     spark.createDataFrame([], ATTEMPT_SCHEMA).write.mode("append").parquet(locations.output)
     ids = write_intermediate(products.select("asin").distinct(), "reviews_without_product_stream", "ids")
@@ -188,12 +192,16 @@ def run_reviews_without_product_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         tags = {"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(f"{time.time_ns():020d}")}
         flag_unknown_products(batch, ids).withColumns(tags).write.mode("append").parquet(locations.output)
+        # One row in one file: the mark is there as a whole or not at all.
+        mark = spark.range(0, 1, 1, 1).select(*(value.alias(name) for name, value in tags.items()), F.lit(True).alias("finished"))
+        mark.write.mode("append").parquet(locations.output)
 
     run_available_now(review_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write), locations)
 
 
 def flagged_reviews_table(spark: SparkSession, locations: StreamLocations) -> DataFrame:
-    """The flagged rows, each batch as its first attempt wrote it."""
+    """The flagged rows, each batch as its last finished attempt wrote it (or its last one, if none is marked)."""
     rows = spark.read.schema(ATTEMPT_SCHEMA).parquet(locations.output)
-    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(first, ["batch_id", "attempt"], "left_semi").select(*FLAGGED_COLUMNS)
+    last = F.max(F.struct(F.coalesce("finished", F.lit(False)).alias("finished"), "attempt"))
+    chosen = rows.groupBy("batch_id").agg(last.alias("last")).select("batch_id", "last.attempt")
+    return rows.where("finished IS NULL").join(chosen, ["batch_id", "attempt"], "left_semi").select(*FLAGGED_COLUMNS)

@@ -98,6 +98,26 @@ def test_product_ratings_and_flags_resume(spark, sf001):
     assert_same(reviews.flagged_reviews_table(spark, flags), streams.REVIEWS_WITHOUT_PRODUCT_STREAM_SQL, sf001)
 
 
+def test_flags_survive_attempts_that_were_cut_off(spark, sf001):
+    products = spark.read.parquet(f"{sf001}/product_catalog.parquet")
+    scratch = tempfile.mkdtemp(prefix="stream-run-")
+    loc = StreamLocations(checkpoint=f"{scratch}/ck", output=f"{scratch}/flags")
+    source = f"{sf001}/user_reviews.parquet"
+    flagged = reviews.flag_unknown_products(spark.read.schema(USER_REVIEWS).parquet(source), products)
+
+    def leave_part(attempt):
+        """One row of the first batch, as if the driver had died while the files were moved into place."""
+        part = flagged.limit(1).withColumns({"batch_id": F.lit(0).cast("bigint"), "attempt": F.lit(attempt)})
+        part.write.mode("append").parquet(loc.output)
+
+    leave_part("0" * 20)
+    reviews.run_reviews_without_product_stream(spark, source, products, loc)
+    assert flagged.count() > 1
+    assert_same(reviews.flagged_reviews_table(spark, loc), streams.REVIEWS_WITHOUT_PRODUCT_STREAM_SQL, sf001)
+    leave_part("9" * 20)
+    assert_same(reviews.flagged_reviews_table(spark, loc), streams.REVIEWS_WITHOUT_PRODUCT_STREAM_SQL, sf001)
+
+
 def test_decode_stream_upserts_copies(spark, odd):
     src, chunks = _split_into_files(spark, f"{odd}/catalog_text.parquet", CATALOG_TEXT, 3)
     scratch = tempfile.mkdtemp(prefix="stream-run-")

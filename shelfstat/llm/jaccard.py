@@ -66,12 +66,12 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        words: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """The rows of ``docs`` that remain when one document of each group of similar ones stays.
 
-    The document with the smallest id stays, once even if its row is repeated;
+    The document with the smallest id (NULL comes last) stays, once even if its row is repeated;
     documents without words all stay. All columns are returned unchanged.
     """
     groups = _document_groups(_texts(docs, id_col, text_col), words, percent)
-    first = groups.groupBy("component").agg(F.min_by("fingerprint", F.struct("id", "node")).alias("fingerprint"),
-                                            F.min("id").alias("id"))
+    smallest = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "node", "fingerprint")).alias("first")
+    first = groups.groupBy("component").agg(smallest).select("first.fingerprint", "first.id")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), _set_column(words)(F.col(text_col).cast("binary")).alias("s"))
     rows = rows.select("row", "id", F.col("s.fingerprint").alias("fingerprint"))
     kept = rows.alias("r").join(first.alias("f"), F.expr("r.fingerprint = f.fingerprint AND r.id <=> f.id")).select("r.row", "r.fingerprint")

@@ -43,6 +43,12 @@ def test_near_duplicates_match_brute_force(documents):
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["0", "3", "4", "5", "6", "7", "9", "None"]
 
 
+def test_group_with_a_missing_id_keeps_one_document(spark):
+    base = prose(1, 60)
+    docs = spark.createDataFrame([(None, base + " end"), (7, base), (8, base + " other end")], "doc_id long, text string")
+    assert [r["doc_id"] for r in jaccard.keep_one_per_group(docs).collect()] == [7]
+
+
 def test_tokens_match_the_tokenizer_library(spark, documents):
     tiktoken = pytest.importorskip("tiktoken")
     path = bpe.default_vocabulary_path()

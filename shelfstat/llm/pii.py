@@ -41,7 +41,8 @@ CANDIDATE = (rf"(?<![^\s\x22\x27<>,;=])(?:\+?{_group(6)}(?: {_group(8)}){{1,18}}
 CONTEXT_CHARS = 60
 CONTEXT_WORDS = 2
 MIN_CONFIDENCE = 0.75
-ROUNDS = 3
+# The rounds end when the confidences of all patterns together rise by less than this; a new pattern adds more.
+SMALLEST_RISE = 0.01
 JOB = "identifiers"
 SPAN = "struct<start: bigint, rank: int, stop: bigint, kind: string, value: string, before: string>"
 
@@ -120,14 +121,16 @@ def confident_patterns(occurrences: DataFrame) -> DataFrame:
         F.min(F.when(F.col("kind") != "candidate", F.col("kind"))).alias("kind")), JOB, "edges")
     sizes = edges.groupBy("context").agg(F.count("*").alias("strings"))
     seeds = edges.where("kind IS NOT NULL").select("value", "kind", F.lit(1.0).alias("confidence")).distinct()
-    strings, patterns = seeds, None
-    for _ in range(ROUNDS):
+    strings, total = seeds, 0.0
+    while True:
         support = edges.select("context", "value").join(strings, "value").groupBy("context", "kind").agg(F.sum("confidence").alias("sum"))
         patterns = support.join(sizes, "context").select("context", "kind", (F.col("sum") / (F.col("strings") + 1)).alias("confidence"))
         patterns = write_intermediate(patterns.where(F.col("confidence") >= MIN_CONFIDENCE), JOB, "patterns")
+        before, total = total, patterns.agg(F.sum("confidence")).first()[0] or 0.0
+        if total - before < SMALLEST_RISE:
+            return patterns.select("context", "kind")
         reached = edges.where("kind IS NULL").select("context", "value").join(patterns, "context").where(SHAPES)
         strings = seeds.union(reached.groupBy("value", "kind").agg(F.max("confidence").alias("confidence")))
-    return patterns.select("context", "kind")
 
 
 def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

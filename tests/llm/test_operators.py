@@ -104,6 +104,14 @@ def test_context_finds_numbers_written_in_groups(spark):
     assert clean[37:] == ["card no [CARD] thanks"] * 8
 
 
+def test_confidence_spreads_as_far_as_patterns_reach(spark):
+    # Made-up numbers. Each context but the first is sure only once the one before it is.
+    rows = [(f"context {c}", f"+1 555 01{c} {n:04d}", "phone") for c in range(7) for n in range(10)]
+    rows += [(f"context {c + k}", f"555-01{c}-{n:04d}", "candidate") for c in range(6) for n in range(2) for k in (0, 1)]
+    patterns = pii.confident_patterns(spark.createDataFrame(rows, "context string, value string, kind string"))
+    assert sorted(r["context"] for r in patterns.collect()) == [f"context {c}" for c in range(7)]
+
+
 def test_context_reaches_over_other_identifiers(spark):
     # Made-up contacts: no real person's data.
     texts = [f"mail x{n}@example.org phone +1 555 010 {n:04d}" for n in range(18)] + ["mail y@example.org phone 555-010-9999", "mail z7@example.org phone 555 010 9998"]

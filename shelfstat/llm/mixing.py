@@ -115,8 +115,11 @@ def plan_mix(docs: DataFrame, shards: int = SHARDS, weights: Sequence[float] = S
 
 
 def mix(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, id_col: str = "doc_id", **options) -> DataFrame:
-    """The mix itself: the columns of ``docs``, one row per copy taken, shard after shard and shuffled within each."""
+    """The mix itself: the columns of ``docs``, one row per copy taken, shard after shard and shuffled within each.
+
+    Tasks take ranges of that order, so a large shard is sorted and written by several of them.
+    """
     planned = plan_mix(docs, shards, seed=seed, id_col=id_col, **options)
     copies = planned.select(*(F.col(f"`{c}`") for c in docs.columns), F.posexplode("mix.shards").alias("_copy", "_shard"))
-    shuffled = copies.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed + 1), "_copy", id_col))
-    return shuffled.drop("_copy", "_shard")
+    order = ("_shard", F.xxhash64(F.lit(seed + 1), "_copy", id_col))
+    return copies.repartitionByRange(*order).sortWithinPartitions(*order).drop("_copy", "_shard")

@@ -148,6 +148,20 @@ def test_mix_reaches_its_targets(spark):
     assert dealt.sum(axis=0).tolist() == [50, 7, 0] and dealt.shape == (6, 3)
 
 
+def test_several_tasks_write_one_shard_in_order(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'two words' AS text", "'a' AS source")
+    shards = {r["doc_id"]: r["shards"] for r in mixing.plan_mix(docs, shards=2).select("doc_id", "mix.shards").collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = [[r["doc_id"] for r in part] for part in mixing.mix(docs, shards=2).rdd.glom().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(map(bool, parts)) > 2
+    mixed, first = [i for part in parts for i in part], sum(s.count(0) for s in shards.values())
+    assert sorted(mixed[:first]) == sorted(i for i, s in shards.items() for shard in s if shard == 0)
+    assert mixed[:first] != sorted(mixed[:first])
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up sentences from each language's common words.
     words = {"en": "the of and to in is that it was for".split(), "de": "der die und in den von zu das mit sich".split(), "fr": "de la le et les des en un du une".split()}

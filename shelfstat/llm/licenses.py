@@ -12,6 +12,7 @@ no findings; overlapping findings of one notice count once (the best first).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -100,10 +101,20 @@ class NoticeFinder:
         found = []
         for number, places in windows.items():
             for low, high in places:
-                for match in self.patterns[number].finditer(words, low, high):
-                    found.append((number, match.start(), match.end(), sum(match.fuzzy_counts)))
+                found.extend((number, *place) for place in self._places(number, words, low, high))
         return sorted(found, key=lambda f: (f[1], f[0]))
 
+    def _places(self, number: int, words: bytes, low: int, high: int) -> Iterator[tuple[int, int, int]]:
+        """(start, end, errors) of the best match between two positions, and of those before and after it."""
+        shortest = len(self.notices[number].words) - self.notices[number].max_errors
+        parts = [(low, high)]
+        while parts:
+            low, high = parts.pop()
+            if high - low >= shortest and (match := self.patterns[number].search(words, low, high)):
+                yield match.start(), match.end(), sum(match.fuzzy_counts)
+                # The part before ends at the space before the match, the part after starts at the space behind it.
+                parts += [(low, match.start() - 1), (match.end(), high)]
+
 
 def scan_licenses(docs: DataFrame, text_col: str = "text", out_col: str = "licenses",
                   names: tuple[Notice, ...] = NAMES, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:

@@ -128,6 +128,15 @@ def test_licenses_with_typing_errors(spark):
     assert found[2:] == [[], [], []]
 
 
+def test_every_notice_of_a_text_is_found():
+    finder = licenses.NoticeFinder(licenses.NOTICES[:1])
+    exact, wrong = b"released under the mit license", b"relased under the mit license"
+    for texts in ([wrong, exact], [exact, wrong], [wrong, exact, wrong, wrong, exact]):
+        found = finder.find(b" and ".join(texts))
+        assert [errors for *_, errors in found] == [int(text == wrong) for text in texts]
+        assert [b" and ".join(texts)[start:end] for _, start, end, _ in found] == texts
+
+
 def test_shards_are_even_and_match_the_mixture(spark):
     docs = spark.range(1000).selectExpr("id AS doc_id", "if(id % 10 < 7, 'big', if(id % 10 = 7, NULL, 'small')) AS source", "id AS slot")
     rows = sharding.interleave(docs, 7).toPandas()

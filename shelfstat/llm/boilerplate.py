@@ -145,13 +145,10 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     return LineField.fit(joined, marks)
 
 
-def repeated_words(words: bytes, window: int = REPEAT_WINDOW) -> int:
-    """How many of the space-joined words lie in a run of ``window`` words that occurs twice or more."""
-    n = words.count(b" ") + 1 if words else 0
-    if n <= window:
-        return 0
-    _, at, counts = np.unique(ngram_hashes(words, window), return_inverse=True, return_counts=True)
-    edges = np.zeros(n + 1, np.int64)
+def repeated_words(text: bytes, window: int = REPEAT_WINDOW) -> int:
+    """How many of a text's words lie in a run of ``window`` words that occurs twice or more."""
+    _, at, counts = np.unique(ngram_hashes(text, window), return_inverse=True, return_counts=True)
+    edges = np.zeros(len(at) + window, np.int64)
     starts = np.flatnonzero(counts[at] > 1)
     edges[starts] += 1
     edges[starts + window] -= 1
@@ -165,11 +162,10 @@ FIELDS = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64
 def assess(text: bytes, field: LineField) -> tuple:
     """The values of FIELDS for one text."""
     features, counts, again = document_lines(text)
-    words = b" ".join(text.split())
-    n, repeats = int(counts.sum()), repeated_words(words)
+    n, repeats = int(counts.sum()), repeated_words(text)
     failed = n < MIN_WORDS or 100 * repeats > MAX_REPEATED_PERCENT * n
     share = float(counts[field.decode(features)].sum() / n) if n else 0.0
-    return (n, len(words.decode()) - words.count(b" "), len(text) - len(text.translate(None, SYMBOLS)), again, repeats,
+    return (n, len(b"".join(text.split()).decode()), len(text) - len(text.translate(None, SYMBOLS)), again, repeats,
             failed, share, not failed and share >= MIN_CONTENT_SHARE)
 
 

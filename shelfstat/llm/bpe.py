@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shelfstat.llm.words import each_text, mixed, span_hashes
+from shelfstat.llm.words import each_text, mixed, span_codes, span_values
 
 # How byte-level vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,11 +50,11 @@ class Vocabulary:
         self.tokens = np.full(max(ranks.values()) + 1, None, object)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        known = np.frombuffer(b"".join(ranks), np.uint8)
         ends = np.cumsum([len(token) for token in ranks])
-        hashes = span_hashes(known, np.append(0, ends[:-1]), ends)
-        order = np.argsort(hashes)
-        self.token_hashes, self.token_ranks = hashes[order], np.array(list(ranks.values()), np.int32)[order]
+        self.token_values = np.stack(span_values(b"".join(ranks), np.append(0, ends[:-1]), ends))
+        codes = span_codes(*self.token_values)
+        order = np.argsort(codes)
+        self.token_codes, self.token_values, self.token_ranks = codes[order], self.token_values[:, order], np.array(list(ranks.values()), np.int32)[order]
         self.byte_ranks = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
@@ -90,12 +90,13 @@ class Vocabulary:
             open_at, keys, slots = open_at[on], keys[on], (slots[on] + 1) % len(self.keys)
         return found
 
-    def encode_pieces(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Token ids of pieces of ``data``, given with their hashes: all ids, and where those of each piece begin and how many they are."""
+    def encode_pieces(self, text: bytes, starts: np.ndarray, values: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of pieces of ``text``, given with their ``span_values`` and ``span_codes``: all ids, and where those of each piece begin and how many they are."""
+        data, lengths = np.frombuffer(text, np.uint8), values[0].astype(np.int64)
         offsets = np.cumsum(lengths) - lengths
         ids, counts = np.empty(int(lengths.sum()), np.int32), np.ones(len(starts), np.int64)
-        at = np.minimum(np.searchsorted(self.token_hashes, hashes), len(self.token_hashes) - 1)
-        whole = self.token_hashes[at] == hashes
+        at = np.minimum(np.searchsorted(self.token_codes, codes), len(self.token_codes) - 1)
+        whole = (self.token_values[:, at] == values).all(axis=0)
         ids[offsets[whole]] = self.token_ranks[at[whole]]
         for i in np.flatnonzero(~whole & (lengths > LONGEST_ROW)).tolist():
             merged = self._merge_long(self.byte_ranks[data[starts[i] : starts[i] + lengths[i]]])
@@ -223,8 +224,12 @@ def _encode_texts(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[np.ndarra
         codes = np.frombuffer(joined.decode().encode("utf-32-le"), np.uint32)
         starts = characters[piece_starts(codes, np.searchsorted(characters, begins[:-1]))]
     ends = np.append(starts[1:], len(data))
-    hashes, one, piece = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    ids, offsets, counts = vocabulary.encode_pieces(data, starts[one], (ends - starts)[one], hashes)
+    values = np.stack(span_values(joined, starts, ends))
+    codes = span_codes(*values)
+    _, one, piece = np.unique(codes, return_index=True, return_inverse=True)
+    if (values != values[:, one[piece]]).any():  # pieces that differ share a hash
+        _, one, piece = np.unique(values, axis=1, return_index=True, return_inverse=True)
+    ids, offsets, counts = vocabulary.encode_pieces(joined, starts[one], values[:, one], codes[one])
     lengths = counts[piece]
     before = np.append(0, np.cumsum(lengths))
     places = np.repeat(offsets[piece] - before[:-1], lengths) + np.arange(before[-1])

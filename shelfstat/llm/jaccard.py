@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstat.llm.graph import connected_components
-from shelfstat.llm.words import each_text, joined_words, list_column, shingle_hashes
+from shelfstat.llm.words import each_text, list_column, shingle_hashes
 from shelfstat.sources.sinks import write_intermediate
 
 SHINGLE_WORDS = 5
@@ -39,7 +39,7 @@ RANKED_SHINGLES = 1 << 18
 # A shingle counts as frequent from this many documents on.
 FREQUENT_FROM = 8
 # Shingles gathered before their repetitions are counted: bounds the memory of a task.
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 1_000_000
 MAX_MATCHES = 8
 # Cost of comparing two shingle sets, in rows of the prefix join.
 COMPARISON_COST = 50
@@ -88,7 +88,7 @@ def _set_column(words: int):
 
     @F.arrow_udf("struct<n: int, fingerprint: binary>")
     def profile(texts: pa.Array) -> pa.Array:
-        sets = [shingle_hashes(joined_words(text), words) for text in each_text(texts)]
+        sets = [shingle_hashes(text, words) for text in each_text(texts)]
         return pa.StructArray.from_arrays(
             [pa.array([len(s) for s in sets], pa.int32()),
              pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary())],
@@ -105,9 +105,9 @@ def _with_sets(texts: DataFrame, words: int) -> DataFrame:
 def frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles over all texts, sorted by hash, with their estimated document counts.
 
-    Every task reports the shingles that repeat among its own documents, so
-    one in more documents than there are tasks is always seen. The result only
-    orders the prefixes: it changes the cost of the join, never its links.
+    Every task reports the shingles that repeat among the documents it counts at
+    once, so one that is always far apart from its repetitions can be missed. The
+    result only orders the prefixes: it changes the cost of the join, never its links.
     """
 
     def repeated(batches):
@@ -119,7 +119,7 @@ def frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndar
         gathered, total = [], 0
         for batch in batches:
             for text in each_text(batch.column(0)):
-                gathered.append(shingle_hashes(joined_words(text), words))
+                gathered.append(shingle_hashes(text, words))
                 total += len(gathered[-1])
                 if total > COUNTED_AT_ONCE:
                     yield counted(gathered)
@@ -184,7 +184,7 @@ def _shingle_classes(texts: DataFrame, words: int, percent: int) -> DataFrame:
     def prefixes(column: pa.Array) -> pa.Array:
         rows, chosen = [], []
         for text in each_text(column):
-            shingles = shingle_hashes(joined_words(text), words)
+            shingles = shingle_hashes(text, words)
             prefix, *numbers = choose_prefix(shingles, *ranked.value, percent) if len(shingles) else (shingles, 0, 0, 0)
             rows.append((xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None, len(shingles), *numbers))
             chosen.append(prefix.view(np.int64))
@@ -300,7 +300,7 @@ def _compared(texts: DataFrame, classes: DataFrame, pairs: DataFrame, words: int
 
     @F.arrow_udf("struct<fingerprint: binary, shingles: array<bigint>>")
     def whole(column: pa.Array) -> pa.Array:
-        sets = [shingle_hashes(joined_words(text), words) for text in each_text(column)]
+        sets = [shingle_hashes(text, words) for text in each_text(column)]
         digests = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
         return pa.StructArray.from_arrays([digests, list_column([s.view(np.int64) for s in sets], pa.int64())], ["fingerprint", "shingles"])
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat.functions.selection import nth_largest
-from shelfstat.llm.words import each_text, joined_words, ngram_hashes
+from shelfstat.llm.words import LOWER, each_text, ngram_hashes
 from shelfstat.sources.sinks import write_intermediate
 
 BUCKETS = 1 << 14
@@ -31,8 +31,8 @@ SEED = 17
 
 def hashed_ngrams(text: bytes) -> np.ndarray:
     """The buckets of a text's words and word pairs, with repeats."""
-    words = joined_words(text)
-    return np.concatenate([ngram_hashes(words, size) % np.uint64(BUCKETS) for size in NGRAMS]).astype(np.int64)
+    text = text.translate(LOWER)
+    return np.concatenate([ngram_hashes(text, size) % np.uint64(BUCKETS) for size in NGRAMS]).astype(np.int64)
 
 
 def fit_log_ratios(docs: DataFrame, is_target: str, text_col: str = "text") -> np.ndarray:

@@ -1,6 +1,6 @@
 """Word and shingle helpers on UTF-8 bytes, shared by the text operators.
 
-They run inside Arrow UDFs, one document at a time, so memory is bounded by the
+Runs of words are hashed by the hashes of their words. The helpers run inside Arrow UDFs, one document at a time, so memory is bounded by the
 longest document rather than by a batch.
 """
 
@@ -10,14 +10,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
-# Parameters of the polynomial substring hash, modulo 2**64.
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-_powers = np.ones(1, np.uint64)
-_inverse_powers = np.ones(1, np.uint64)
+_SPACED = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+# The first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def each_text(column: pa.Array) -> Iterator[bytes]:
@@ -27,11 +26,6 @@ def each_text(column: pa.Array) -> Iterator[bytes]:
             yield text or b""
 
 
-def joined_words(text: bytes) -> bytes:
-    """``text`` with A-Z lower-cased and its words (runs without ASCII white space) joined by single spaces."""
-    return b" ".join(text.translate(LOWER).split())
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, so that their order is pseudo-random."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -39,43 +33,55 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers, _inverse_powers
-    if len(_powers) < length:
-        size = 1 << (length - 1).bit_length()
-        steps = np.full(size, _BASE, np.uint64)
-        inverse_steps = np.full(size, pow(_BASE, -1, 2**64), np.uint64)
-        steps[0] = inverse_steps[0] = 1
-        _powers, _inverse_powers = np.cumprod(steps), np.cumprod(inverse_steps)
-    return _powers[:length], _inverse_powers[:length]
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of ``text`` (runs without ASCII white space) start and end."""
+    inside = np.zeros(len(text) + 2, bool)
+    np.not_equal(np.frombuffer(text.translate(_SPACED), np.uint8), 32, out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
+def span_values(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Three numbers that tell the byte runs from ``starts`` to ``ends`` apart.
+
+    They are the length, the first eight bytes and the last eight; in runs of
+    more than 16 bytes, the xxHash of all bytes stands for the last.
+    """
+    eights = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
+    lengths = ends - starts
+    first = eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+    last = eights[np.maximum(starts, ends - 8)]
+    last[lengths <= 8] = 0
+    for i in np.flatnonzero(lengths > 16).tolist():
+        last[i] = xxhash.xxh3_64_intdigest(text[starts[i] : ends[i]])
+    return lengths.astype(np.uint64), first, last
+
+
+def span_codes(lengths: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each three numbers of ``span_values``."""
+    return mixed(mixed(first + lengths * np.uint64(0x9E3779B97F4A7C15)) + last)
+
 
+def longer_runs(runs: np.ndarray, codes: np.ndarray, size: int) -> np.ndarray:
+    """From the hashes of all runs of ``size`` words, and the words' codes, those of all runs of one word more."""
+    runs = runs[: max(0, len(codes) - size)]
+    return (runs ^ (runs >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + codes[size:]
 
-def ngram_hashes(words: bytes, size: int) -> np.ndarray:
-    """64-bit hashes of all runs of ``size`` words of space-joined words, in text order.
+
+def ngram_hashes(text: bytes, size: int) -> np.ndarray:
+    """64-bit hashes of all runs of ``size`` words of ``text``, in text order.
 
     With fewer words the whole sequence is the only run; without words there is none.
     """
-    if not words:
-        return np.empty(0, np.uint64)
-    data = np.frombuffer(words, np.uint8)
-    spaces = np.flatnonzero(data == 32)
-    starts, ends = np.concatenate(([0], spaces + 1)), np.append(spaces, len(data))
-    span = min(size, len(starts))
-    starts, ends = starts[: len(starts) - span + 1], ends[span - 1 :]
-    return span_hashes(data, starts, ends)
-
-
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte runs from ``starts`` to ``ends`` (exclusive); equal bytes have equal hashes."""
-    powers, inverse = _power_tables(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers, out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts])
-
-
-def shingle_hashes(words: bytes, size: int) -> np.ndarray:
-    """The sorted distinct hashes of ``ngram_hashes``."""
-    return distinct(ngram_hashes(words, size))
+    codes = runs = span_codes(*span_values(text, *word_spans(text)))
+    for length in range(1, min(size, len(codes))):
+        runs = longer_runs(runs, codes, length)
+    return mixed(runs)
+
+
+def shingle_hashes(text: bytes, size: int) -> np.ndarray:
+    """The sorted distinct hashes of all runs of ``size`` words, A-Z lower-cased."""
+    return distinct(ngram_hashes(text.translate(LOWER), size))
 
 
 def distinct(values: np.ndarray) -> np.ndarray:

@@ -259,3 +259,19 @@ def test_split_into_pieces_matches_the_pattern():
     begins = np.cumsum([0, *map(len, texts)])
     expected = [begin + piece.start() for begin, text in zip(begins, texts) for piece in regex.finditer(bpe.SPLIT_PATTERN, text)]
     assert bpe.piece_starts(codes, begins[:-1]).tolist() == expected
+
+
+def test_repetitive_words_are_told_apart(spark):
+    """Made-up words of a and b that polynomial hashes cannot tell apart, whatever their constants."""
+    word = "a"
+    for _ in range(10):
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, word), (2, other), (3, f"{word} {other}")], "doc_id long, text string").coalesce(1)
+    assert {r["component_id"] for r in jaccard.similar_documents(docs).collect()} == {1, 2, 3}
+    path = bpe.default_vocabulary_path()
+    rows = bpe.decode(bpe.encode(docs, path), path).collect()
+    assert [bytes(r["decoded"]).decode() for r in rows] == [r["text"] for r in rows]
+    line = " ".join("x" * 8)
+    assert boilerplate.repeated_words(f"{line[:-1]}{word} {line[:-1]}{other}".encode()) == 0
+    assert boilerplate.repeated_words(f"{line[:-1]}{word} {line[:-1]}{word}".encode()) == 16

@@ -5,10 +5,27 @@ Every job takes (spark, data_dir) and reads ``<data_dir>/<table>.parquet``.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.llm import boilerplate, bpe, jaccard, language, lattice, licenses, mixing, pii, resampling, sharding
+from shelfstat.llm import (
+    boilerplate,
+    bpe,
+    collocations,
+    jaccard,
+    language,
+    lattice,
+    licenses,
+    mixing,
+    pii,
+    resampling,
+    sharding,
+    warc,
+    whitening,
+)
+from shelfstat.sources.sinks import new_run_dir
 
 SHARDS = 40
 
@@ -103,3 +120,29 @@ def line_labelled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     field = boilerplate.fit_line_field(docs, _labels(spark, data_dir))
     return boilerplate.assess_quality(docs.select("doc_id", "text"), field).select("doc_id", "quality_rules.*")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that occur most above the chance of their parts."""
+    return collocations.collocations(_documents(spark, data_dir))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as a web archive, read it back, and report the record of every page."""
+    path = new_run_dir(spark, "page_archive")
+    date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
+    warc.write_archive(spark.read.parquet(f"{data_dir}/pages.parquet"), path, date)
+    records = warc.read_archive(spark, path)
+    revisit = F.col("type") == "revisit"
+
+    def page(urn: str) -> Column:
+        return F.regexp_extract(urn, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
+
+    return records.select(page("record_id").alias("page_id"), F.when(revisit, F.col("full_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+                          F.when(revisit, F.col("declared_digest")).otherwise(F.col("digest")).alias("payload_digest"), F.col("type").alias("record_type"),
+                          page("refers_to").alias("refers_to"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading principal components, scaled to unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))

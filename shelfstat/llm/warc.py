@@ -135,6 +135,8 @@ def _mended(spark: SparkSession, path: str, candidates: DataFrame, cut: DataFram
     wanted = cut.select("file", F.col("offset").alias("record"), "next", "payload_at", "payload_bytes", stretches.alias("stretch"))
     parts = candidates.select("file", "block", "at", "offset", F.floor(F.col("offset") / STRETCH).alias("stretch"))
     parts = parts.join(wanted, ["file", "stretch"]).where("offset >= record AND offset < next").drop("stretch", "next")
+    # Written, so that its size is known and a few parts don't make all texts move.
+    parts = write_intermediate(parts, JOB, "parts")
     texts = _segments(spark, path).join(parts, ["file", "block", "at"])
     whole = texts.groupBy("file", "record", "payload_at", "payload_bytes").agg(F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("parts"))
     whole = whole.select("*", F.array_join(F.transform("parts", lambda part: part["value"]), MARK).alias("value"))

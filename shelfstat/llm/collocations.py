@@ -21,6 +21,7 @@ rows gives none.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterable, Iterator
 
@@ -232,20 +233,47 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     at_once, bits = TEXT_AT_ONCE, max(1, FILTER_BITS // bins)
 
     def counted(batches):
+        names = ["lang", "bin", "phrases", "counts"]
         for lang, text in text_blocks(batches, at_once):
             phrases = Phrases(lang, text)
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([b""]), pa.array([0], pa.int32()), pa.array([len(phrases.starts)])], names)
+            places, found, numbers = [np.zeros(1, np.int64)], [b""], [np.array([len(phrases.starts)])]
             for length, first, hashes in phrases.by_length(longest):
                 kept = _in_filter(bitmap.value, bits, hashes)
-                _, one, counts = np.unique(hashes[kept], return_index=True, return_counts=True)
-                found = [phrases.words(i, length) for i in first[kept][one].tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary()),
-                                                  pa.array(np.full(len(found), length, np.int32)), pa.array(counts)], names)
-
-    names = ["lang", "phrase", "length", "n"]
-    counts = texts.mapInArrow(counted, "lang string, phrase binary, length int, n long")
-    counts = counts.groupBy("lang", "length", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
-    return write_intermediate(counts.where((F.col("n") >= min_count) | (F.col("length") == 0)), JOB, "counts")
+                one_each, one, counts = np.unique(hashes[kept], return_index=True, return_counts=True)
+                places.append(_bin_and_key(one_each, bins)[0])
+                found += [phrases.words(i, length) for i in first[kept][one].tolist()]
+                numbers.append(counts)
+            places, numbers = np.concatenate(places), np.concatenate(numbers)
+            order = np.argsort(places, kind="stable")
+            edges = np.flatnonzero(np.diff(places[order], prepend=-1, append=bins))
+            parts = [order[a:b].tolist() for a, b in itertools.pairwise(edges.tolist())]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([lang] * len(parts), pa.string()), pa.array(places[order][edges[:-1]].astype(np.int32)),
+                pa.array([b"\n".join(found[i] for i in part) for part in parts], pa.binary()),
+                pa.array([numbers[part].astype("<i8").tobytes() for part in parts], pa.binary())], names)
+
+    def added_up(batches):
+        def frequent(lang, totals):
+            rows = [(phrase, n) for phrase, n in totals.items() if n >= min_count or not phrase]
+            lengths = [phrase.count(b" ") + 1 if phrase else 0 for phrase, _ in rows]
+            return pa.RecordBatch.from_arrays([pa.array([lang] * len(rows), pa.string()), pa.array([phrase for phrase, _ in rows], pa.binary()),
+                                               pa.array(lengths, pa.int32()), pa.array([n for _, n in rows], pa.int64())], ["lang", "phrase", "length", "n"])
+
+        now, totals = None, {}
+        for batch in batches:
+            for row in (row for i in range(0, batch.num_rows, 64) for row in batch.slice(i, 64).to_pylist()):
+                if (row["lang"], row["bin"]) != now:
+                    if totals:
+                        yield frequent(now[0], totals)
+                    now, totals = (row["lang"], row["bin"]), {}
+                for phrase, n in zip(row["phrases"].split(b"\n"), np.frombuffer(row["counts"], "<i8").tolist(), strict=True):
+                    totals[phrase] = totals.get(phrase, 0) + n
+        if totals:
+            yield frequent(now[0], totals)
+
+    blocks = texts.mapInArrow(counted, "lang string, bin int, phrases binary, counts binary")
+    counts = blocks.repartition("lang", "bin").sortWithinPartitions("lang", "bin").mapInArrow(added_up, "lang string, phrase binary, length int, n long")
+    return write_intermediate(counts.withColumn("phrase", F.col("phrase").cast("string")), JOB, "counts")
 
 
 def _part(words: str, start: Column | int, length: Column) -> Column:

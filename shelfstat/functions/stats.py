@@ -9,8 +9,10 @@ statistics.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstat.functions.columns import col
@@ -21,6 +23,8 @@ QUARTILE_LABELS = ("25%", "50%", "75%")
 
 # Relative rank error of approximate quantiles (percentile_approx accuracy).
 APPROX_ACCURACY = 10000
+# Distance of a percentile's bounds from it, as a share of all ranks: more than the bounds can be off.
+RANK_MARGIN = 3 / APPROX_ACCURACY
 
 
 def moment_columns(column: str, count_total: Column) -> list[Column]:
@@ -33,34 +37,53 @@ def moment_columns(column: str, count_total: Column) -> list[Column]:
     ]
 
 
-def value_counts(df: DataFrame, value: Column, keys: Sequence[str] = ()) -> DataFrame:
-    """keys + (_v, _c): how many rows carry each non-NULL value (a distributed aggregation)."""
-    return (
-        df.where(value.isNotNull())
-        .groupBy(*keys, value.alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-
-
 def exact_percentiles(
-    df: DataFrame, value: Column, probabilities: Sequence[float], keys: Sequence[str] = ()
+    df: DataFrame, value: Column, probabilities: Sequence[float], keys: Sequence[str] = (), observed: bool = False
 ) -> DataFrame:
     """keys + ``_q``: exact percentiles (linear interpolation at p * (n - 1)) of ``value``.
 
-    Rows are first counted per distinct value, with partial aggregation, and
-    the percentile then weighs each distinct value by its count. Every
-    distinct value reaches the final merge once, so the task that merges a
-    group holds at most that group's distinct values, however many rows and
-    partitions there are.
+    With ``observed`` they are values that occur, the lower of the two neighbours.
+    The first pass takes approximate bounds around each percentile, in bounded
+    memory. The second counts the values between a percentile's bounds one by one
+    and all others as a few large groups. So no task sorts or holds the distinct
+    values of a group, only the small share of them that is close to a percentile.
     """
-    counts = value_counts(df, value, keys)
-    q = F.array(*[F.lit(float(p)) for p in probabilities])
-    return counts.groupBy(*keys).agg(F.percentile(F.col("_v"), q, F.col("_c")).alias("_q"))
+    values = df.where(value.isNotNull()).select(*keys, value.cast("double").alias("_v"))
+    around = [max(0.0, p - RANK_MARGIN) for p in probabilities] + [min(1.0, p + RANK_MARGIN) for p in probabilities]
+    bounds = values.groupBy(*keys).agg(F.count("_v").alias("_n"), F.percentile_approx("_v", around, APPROX_ACCURACY).alias("_b"))
+    if keys:
+        v, b = values.alias("v"), bounds.alias("b")
+        values = v.join(b, [F.col(f"v.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]).select("v.*", "_n", "_b")
+    else:
+        values = values.select("_v", bounds.select(F.struct("_n", "_b")).scalar().alias("_bounds")).select("_v", "_bounds.*")
+    x, count = F.col("_v"), len(probabilities)
+    low, high = ([F.get("_b", i + side) for i in range(count)] for side in (0, count))
+    near = reduce(or_, [x.between(a, b) for a, b in zip(low, high, strict=True)])
+    passed = reduce(add, [(x > b).cast("int") for b in high])
+    groups = values.groupBy(*keys, "_n", passed.alias("_passed"), F.when(near, x).alias("_near")).agg(F.max("_v").alias("_v"), F.count("*").alias("_c"))
+    reached = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_v"))
+    groups = groups.withColumn("_reached", reached)
+
+    def percentile(p: float) -> Column:
+        at = F.lit(float(p)) * (F.col("_n") - 1)
+        lower, upper = (F.min(F.when(F.col("_reached") > rank, x)) for rank in (F.floor(at), F.ceil(at)))
+        part = F.max(at - F.floor(at))
+        return lower if observed else F.when(part == 0, lower).otherwise((1 - part) * lower + part * upper)
 
+    return groups.groupBy(*keys).agg(F.array(*map(percentile, probabilities)).alias("_q"))
 
-def exact_percentile_scalar(df: DataFrame, value: Column, probabilities: Sequence[float]) -> Column:
+
+def exact_percentile_scalar(df: DataFrame, value: Column, probabilities: Sequence[float], observed: bool = False) -> Column:
     """The array of exact percentiles of a whole column, as one scalar subquery."""
-    return exact_percentiles(df, value, probabilities).select("_q").scalar()
+    return exact_percentiles(df, value, probabilities, observed=observed).select("_q").scalar()
+
+
+def rounded(value: Column, places: int) -> Column:
+    """``value`` times a power of ten, to the nearest whole number (halves to even), divided by it again.
+
+    As in numerical libraries, the product decides: 0.575 * 100 lies below 57.5, so it gives 0.57.
+    """
+    return F.rint(value * 10.0**places) / 10.0**places
 
 
 def describe_long(
@@ -69,9 +92,8 @@ def describe_long(
     """count, mean, std, min, quartiles and max of each column, one row per statistic.
 
     Exact quartiles interpolate linearly between the sorted values at position
-    p * (n - 1), from per-value counts (see ``exact_percentiles``);
-    approximate ones come from ``percentile_approx``, whose memory does not
-    grow with the number of distinct values. Values are rounded half to even
+    p * (n - 1); those of all columns come from one ``exact_percentiles``.
+    Approximate ones come from ``percentile_approx``. Values are ``rounded``
     to ``places`` decimals when ``places`` is set.
     """
     aggs = []
@@ -88,13 +110,11 @@ def describe_long(
             aggs.append(F.percentile_approx(x, list(QUARTILES), APPROX_ACCURACY).alias(f"{c}\u0001q"))
     wide = df.agg(*aggs)
     if not approximate:
-        wide = wide.select(
-            "*",
-            *[
-                exact_percentile_scalar(df, F.col(c).cast("double"), QUARTILES).alias(f"{c}\u0001q")
-                for c in columns
-            ],
-        )
+        named = F.explode(F.array(*(F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("x")) for c in columns))).alias("s")
+        quartiles = exact_percentiles(df.select(named).select("s.*"), F.col("x"), QUARTILES, ["c"])
+        by_column = quartiles.agg(F.map_from_entries(F.collect_list(F.struct("c", "_q")))).scalar()
+        wide = wide.select("*", by_column.alias("_quartiles"))
+        wide = wide.select("*", *[F.try_element_at("_quartiles", F.lit(c)).alias(f"{c}\u0001q") for c in columns])
     flat = []
     for c in columns:
         for stat in ("count", "mean", "std", "min"):
@@ -106,7 +126,7 @@ def describe_long(
     long = wide.unpivot([], wide.columns, "key", "value")
     value = F.col("value").cast("double")
     if places is not None:
-        value = F.bround(value, places)
+        value = rounded(value, places)
     parts = F.split(F.col("key"), "\u0001")
     return long.select(
         F.get(parts, 0).alias("column_name"),

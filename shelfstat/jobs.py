@@ -6,7 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstat.plans import exploration, features, ingest, integrity, models, profiling, quality, review_text, streams
+from shelfstat.plans import (
+    exploration,
+    features,
+    graph,
+    ingest,
+    integrity,
+    models,
+    profiling,
+    quality,
+    rating_models,
+    review_text,
+    streams,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -34,6 +46,14 @@ JOBS: dict[str, Job] = {
     "processed_products": features.processed_products,
     "product_feature_table": features.product_feature_table,
     "feature_reports": features.feature_reports,
+    # product graph and catalogue versions
+    "product_centrality": graph.product_centrality,
+    "recommend_products": graph.recommend_products,
+    "catalog_changes": graph.catalog_changes,
+    # rating models from raw reviews
+    "rating_training_set": rating_models.rating_training_set,
+    "rating_model_from_reviews": rating_models.rating_model_from_reviews,
+    "compare_rating_models": rating_models.compare_rating_models,
     # profiling
     "reviewer_profile": profiling.reviewer_profile,
     "reviewer_profile_summary": profiling.reviewer_profile_summary,

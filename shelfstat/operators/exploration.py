@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat.functions.columns import price_from_text
+from shelfstat.functions.stats import rounded
 from shelfstat.operators import integrity, profiling
 
 PRICE_ITEMS = (("mean", "mean"), ("std", "std"), ("50%", "median"), ("min", "min"), ("max", "max"))
@@ -26,7 +27,7 @@ def _rows(df: DataFrame, question: str, item: Column, value: Column) -> DataFram
     return df.select(
         F.lit(question).alias("question"),
         item.cast("string").alias("item"),
-        F.bround(value.cast("double"), PLACES).alias("value"),
+        rounded(value.cast("double"), PLACES).alias("value"),
     )
 
 

@@ -22,7 +22,7 @@ from shelfstat.functions.columns import (
     nan_to_null,
     related_list,
 )
-from shelfstat.functions.stats import APPROX_ACCURACY, moment_columns, value_counts
+from shelfstat.functions.stats import APPROX_ACCURACY, exact_percentile_scalar, moment_columns
 
 ALSO_VIEWED = "also_viewed"
 UNKNOWN_TITLE = "unknown"
@@ -308,32 +308,16 @@ def price_fills(products: DataFrame, approximate: bool = False) -> Column:
     """One scalar subquery: struct(mean_fill, median_fill) of the 32-bit prices.
 
     The mean is taken in double and then narrowed; the median is an observed
-    price, the one at rank ceil(n/2). Exactly, both come from per-price
-    counts: the lower median is the largest price not above the
-    interpolated median (itself weighted by the counts), so the final merge
-    holds each distinct price once. ``approximate`` uses percentile_approx
-    over the prices, whose memory stays bounded however many distinct prices
-    there are.
+    price, the one at rank ceil(n/2), found exactly by ``exact_percentiles``.
+    ``approximate`` uses percentile_approx instead, in one pass.
     """
     priced = products.select(nan_to_null(narrowed_price()).alias("p"))
     if approximate:
-        fills = priced.select(
-            F.struct(
-                F.avg("p").cast("float").alias("mean_fill"),
-                F.percentile_approx("p", 0.5, APPROX_ACCURACY).cast("float").alias("median_fill"),
-            )
-        )
-        return fills.scalar()
-    counts = value_counts(priced, F.col("p"))
-    middle = counts.select(F.percentile(F.col("_v"), F.lit(0.5), F.col("_c"))).scalar()
-    price = F.col("_v").cast("double")
-    fills = counts.select(
-        F.struct(
-            (F.sum(price * F.col("_c")) / F.sum("_c")).cast("float").alias("mean_fill"),
-            F.max(F.when(price <= middle, F.col("_v"))).cast("float").alias("median_fill"),
-        )
-    )
-    return fills.scalar()
+        median = F.percentile_approx("p", 0.5, APPROX_ACCURACY)
+    else:
+        median = F.get(exact_percentile_scalar(priced, F.col("p"), [0.5], observed=True), 0)
+    fills = F.struct(F.avg("p").cast("float").alias("mean_fill"), median.cast("float").alias("median_fill"))
+    return priced.agg(fills.alias("fills")).scalar()
 
 
 def imputed_title(title: str = "title") -> Column:

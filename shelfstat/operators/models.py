@@ -16,16 +16,34 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressor,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstat.sources.sinks import write_intermediate
+
 LABEL = "overall"
 MAX_DEPTH = 5
 DEPTH_GRID = (5, 7, 9, 12)
 FIT_FRACTION = 0.75
 SEED = 102
 MAX_BINS = 32
+# Trees of a forest or a boosted model, the features that a forest's split may use, and a boosted tree's weight.
+TREES = 20
+FOREST_FEATURES = 4
+STEP_SIZE = 0.1
+# Inputs of a model from raw reviews, besides the year of the review and the category's index.
+REVIEW_INPUTS = ("product_reviews_before", "product_mean_before", "reviewer_reviews_before", "reviewer_mean_before",
+                 "medianImputedPrice", "bestSalesRank", "countAlsoViewed")
+MISSING = -1.0
 # Trees of the depth search fitted at the same time (concurrent Spark jobs).
 PARALLELISM = 4
 
@@ -80,9 +98,14 @@ def fit_rating_tree(train: DataFrame, max_depth: int = MAX_DEPTH, seed: int = SE
     return tree_estimator(max_depth, seed).fit(with_feature_vector(train))
 
 
+def scored(model: Model, rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``prediction`` of any kind of model."""
+    return model.transform(with_feature_vector(rows))
+
+
 def predict(model: DecisionTreeRegressionModel, rows: DataFrame) -> DataFrame:
     """example_id, overall and the tree's prediction for each row."""
-    return model.transform(with_feature_vector(rows)).select("example_id", LABEL, "prediction")
+    return scored(model, rows).select("example_id", LABEL, "prediction")
 
 
 def rmse(predictions: DataFrame) -> DataFrame:
@@ -147,3 +170,55 @@ def tune_rating_tree(
     errors = {d: err for d, (_, err) in fitted.items()}
     chosen = min(depths, key=lambda d: (errors[d], list(depths).index(d)))
     return Tuning(errors, chosen, fitted[chosen][0])
+
+
+def review_examples(examples: DataFrame, index: StringIndexerModel) -> DataFrame:
+    """review_date, overall and ``features`` of the rows of ``history.rating_training_set``; missing inputs count -1.
+
+    ``index`` numbers the categories; one that it does not know is missing.
+    """
+    numbered = index.copy().setInputCol("category").setOutputCol("_category").setHandleInvalid("keep").transform(examples)
+    category = F.when(F.col("_category") < len(index.labels), F.col("_category"))
+    inputs = [F.year("review_date"), *map(F.col, REVIEW_INPUTS), category]
+    features = F.array(*(F.coalesce(c.cast("double"), F.lit(MISSING)) for c in inputs))
+    return numbered.select("review_date", LABEL, features.alias("features"))
+
+
+def model_kinds(seed: int = SEED) -> dict[str, Estimator]:
+    """Least squares, a tree, bagged trees and boosted trees, all trees with the settings of ``tree_estimator``."""
+    columns = {"featuresCol": "featuresVector", "labelCol": LABEL}
+    trees = columns | {"maxDepth": MAX_DEPTH, "maxBins": MAX_BINS, "minInstancesPerNode": 1, "minInfoGain": 0.0, "impurity": "variance", "seed": seed}
+    return {
+        "linear": LinearRegression(**columns, regParam=0.0, solver="normal"),
+        "tree": tree_estimator(seed=seed),
+        "forest": RandomForestRegressor(**trees, numTrees=TREES, featureSubsetStrategy=str(FOREST_FEATURES)),
+        "boosted": GBTRegressor(**trees, maxIter=TREES, stepSize=STEP_SIZE),
+    }
+
+
+@dataclass
+class Comparison:
+    """Validation errors per kind of model, the chosen kind and its (not refitted) model."""
+
+    valid_rmse: dict[str, float]
+    chosen: str
+    model: Model
+
+
+def compare_rating_models(train: DataFrame, seed: int = SEED, fit_fraction: float = FIT_FRACTION) -> Comparison:
+    """Fit every kind of model on the 'fit' part and score it on the 'valid' part; ties go to the earlier kind.
+
+    The parts are written once, since every fit reads them many times. The fits run as concurrent Spark jobs.
+    """
+    parted = write_intermediate(train.select("example_id", "features", LABEL, split_part("example_id", seed, fit_fraction).alias("part")), "compare_rating_models", "parts")
+    fit_part, valid_part = with_feature_vector(parted.where("part = 'fit'")), parted.where("part = 'valid'")
+
+    def fit_and_score(estimator: Estimator) -> tuple[Model, float]:
+        model = estimator.fit(fit_part)
+        return model, float(rmse(scored(model, valid_part)).first()["rmse"])
+
+    kinds = model_kinds(seed)
+    with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
+        fitted = dict(zip(kinds, pool.map(fit_and_score, kinds.values()), strict=True))
+    chosen = min(fitted, key=lambda kind: fitted[kind][1])
+    return Comparison({kind: error for kind, (_, error) in fitted.items()}, chosen, fitted[chosen][0])

@@ -119,7 +119,7 @@ def price_stats(
     """n_priced, mean, std, median, min and max of the prices that are not NULL or NaN.
 
     The exact median interpolates between the middle values and comes from
-    per-price counts (see ``exact_percentiles``).
+    ``exact_percentiles``.
     """
     p = nan_to_null("price") if price is None else price
     stats = products.agg(*price_aggregates(p, approximate))

@@ -41,8 +41,8 @@ _TEXT_PRICE = r"CASE WHEN regexp_full_match(price, '[0-9]+(\.[0-9]+)?') THEN CAS
 
 def _price_rows_sql(stats_sql: str) -> str:
     return f"""SELECT 'q3' AS question, unnest(['mean', 'std', '50%', 'min', 'max']) AS item,
-       unnest([round_even("mean", 2), round_even(std, 2), round_even(median, 2),
-               round_even("min", 2), round_even("max", 2)]) AS value
+       unnest([round_even("mean" * 100, 0) / 100, round_even(std * 100, 0) / 100, round_even(median * 100, 0) / 100,
+               round_even("min" * 100, 0) / 100, round_even("max" * 100, 0) / 100]) AS value
 FROM ({stats_sql})"""
 
 
@@ -70,17 +70,17 @@ WHERE NOT EXISTS (SELECT 1 FROM user_reviews r WHERE r.asin = c.asin)
 """
 
 EXPLORATION_REPORT_SQL = f"""
-SELECT 'q1' AS question, 'reviews.' || column_name AS item, round_even(pct_missing, 2) AS value
+SELECT 'q1' AS question, 'reviews.' || column_name AS item, round_even(pct_missing * 100, 0) / 100 AS value
 FROM ({profiling_sql.MISSING_VALUES_REVIEWS_SQL})
 UNION ALL
-SELECT 'q1', 'products.' || column_name, round_even(pct_missing, 2)
+SELECT 'q1', 'products.' || column_name, round_even(pct_missing * 100, 0) / 100
 FROM ({profiling_sql.MISSING_VALUES_CATALOG_TEXT_SQL})
 UNION ALL
-SELECT 'q2', '', round_even(corr, 2) FROM ({_TEXT_CORRELATION_SQL})
+SELECT 'q2', '', round_even(corr * 100, 0) / 100 FROM ({_TEXT_CORRELATION_SQL})
 UNION ALL
 {_price_rows_sql(_TEXT_PRICE_STATS_SQL)}
 UNION ALL
-SELECT 'q4', category, round_even(CAST(product_count AS DOUBLE), 2)
+SELECT 'q4', category, round_even(CAST(product_count AS DOUBLE) * 100, 0) / 100
 FROM ({profiling_sql.CATEGORY_COUNTS_TOKEN_SQL})
 UNION ALL
 {_flag_sql("q5", _UNREVIEWED_EXPORT_SQL)}
@@ -89,17 +89,17 @@ UNION ALL
 """
 
 EXPLORATION_REPORT_PARSED_SQL = f"""
-SELECT 'q1' AS question, 'reviews.' || column_name AS item, round_even(pct_missing, 2) AS value
+SELECT 'q1' AS question, 'reviews.' || column_name AS item, round_even(pct_missing * 100, 0) / 100 AS value
 FROM ({profiling_sql.MISSING_VALUES_REVIEWS_SQL})
 UNION ALL
-SELECT 'q1', 'products.' || column_name, round_even(pct_missing, 2)
+SELECT 'q1', 'products.' || column_name, round_even(pct_missing * 100, 0) / 100
 FROM ({profiling_sql.MISSING_VALUES_CATALOG_SQL})
 UNION ALL
-SELECT 'q2', '', round_even(corr, 2) FROM ({profiling_sql.RATING_PRICE_CORRELATION_SQL})
+SELECT 'q2', '', round_even(corr * 100, 0) / 100 FROM ({profiling_sql.RATING_PRICE_CORRELATION_SQL})
 UNION ALL
 {_price_rows_sql(profiling_sql.PRICE_STATS_SQL)}
 UNION ALL
-SELECT 'q4', category, round_even(CAST(product_count AS DOUBLE), 2)
+SELECT 'q4', category, round_even(CAST(product_count AS DOUBLE) * 100, 0) / 100
 FROM ({profiling_sql.CATEGORY_COUNTS_SQL})
 UNION ALL
 {_flag_sql("q5", integrity_sql.UNREVIEWED_PRODUCTS_SQL)}

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstat.functions.columns import nan_to_null
 from shelfstat.plans.profiling import HELPFUL_REGEX
 from shelfstat.sources import catalog_text as decoder
+from shelfstat.sources import csv
 from shelfstat.sources.reviews import typed_reviews
 from shelfstat.sources.sinks import new_run_dir, write_intermediate, write_table
 from shelfstat.sources.tables import read_catalog_text, read_user_reviews
@@ -21,6 +23,19 @@ def load_user_reviews(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(typed, new_run_dir(spark, "load_user_reviews", out_dir), "typed_reviews")
 
 
+def import_csv_exports(spark: SparkSession, reviews_path: str, catalog_path: str, out_dir: str | None = None) -> DataFrame:
+    """Read the review and catalogue exports from CSV files and write them as tables; returns the reviews.
+
+    The run folder then holds ``user_reviews.parquet`` and ``catalog_text.parquet``, so
+    it is a data folder for the other jobs. Text comes back unchanged, except that
+    an empty field is NULL; the catalogue stays text in every column.
+    """
+    run = new_run_dir(spark, "import_csv_exports", out_dir)
+    write_table(csv.read_catalog_csv(spark, catalog_path, multi_line=True), run, "catalog_text.parquet")
+    reviews = csv.read_user_reviews_csv(spark, reviews_path)
+    return write_table(reviews.withColumn("overall", nan_to_null("overall")), run, "user_reviews.parquet")
+
+
 def decode_and_write(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -159,7 +159,7 @@ def _describe_sql(source: str, columns: tuple[str, ...]) -> str:
             "max": f"max({x})",
         }
         names = ", ".join(f"'{s}'" for s in stats)
-        values = ", ".join(f"round_even({e}, 2)" for e in stats.values())
+        values = ", ".join(f"round_even({e} * 100, 0) / 100" for e in stats.values())
         parts.append(
             f"SELECT '{c}' AS column_name, unnest([{names}]) AS statistic, "
             f"unnest([{values}]) AS value FROM ({source})"

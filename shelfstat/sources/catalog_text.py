@@ -6,16 +6,24 @@ apostrophe, e.g. ``{'also_bought': ['B0...'], 'also_viewed': []}``. Spark's
 JSON reader accepts single-quoted strings, so ``from_json`` decodes them
 natively, per row and inside code generation.
 
-Python's escapes are rewritten to JSON's first; the reader rejects what is left
-(``\\N{...}`` names and cut-off escapes). With every quoted string replaced by a
+Python's escapes are rewritten to JSON's first. With every quoted string replaced by a
 mark, the text must have exactly the expected shape: its nesting depth, no bare
-numbers in string lists, no ``null``/``None`` and nothing after the value. A row
-whose non-NULL nested text fails is set aside with the names of the failing
+numbers in string lists, no ``null``/``None`` and nothing after the value.
+
+Few literals fail this way, most of them because they are cut short. They alone go to
+Python's literal parser, which also reads what JSON has no form for: adjacent,
+prefixed and triple-quoted strings, ``\\N{...}`` names and line breaks after a backslash. A row
+whose non-NULL nested text fails there, too, is set aside with the names of the failing
 columns.
 """
 
 from __future__ import annotations
 
+import ast
+import warnings
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,7 +125,63 @@ def outside_strings(text: Column) -> Column:
 
 def literal_ok(text: Column, parsed: Column, outside: Column, skeleton: str) -> Column:
     """True when the text is NULL, or parsed and of the expected shape."""
-    return text.isNull() | F.coalesce(parsed.isNotNull() & outside.rlike(skeleton), F.lit(False))
+    fits = parsed.isNotNull() & outside.rlike(skeleton) & ~text.rlike(HALF_CHARACTER)
+    return text.isNull() | F.coalesce(fits, F.lit(False))
+
+
+# Half of a character beyond 16 bits, written as an escape: JSON readers replace it when its other half is missing.
+HALF_CHARACTER = r"\\(?:u|U0000)[dD][89a-fA-F]"
+
+
+def _is_strings(value: Any) -> bool:
+    return type(value) is list and all(type(item) is str for item in value)
+
+
+def _is_text_map(value: Any, fits) -> bool:
+    return type(value) is dict and all(type(key) is str and fits(item) for key, item in value.items())
+
+
+LITERAL_SHAPES = {
+    "categories": (pa.list_(pa.list_(pa.string())), lambda v: type(v) is list and all(map(_is_strings, v))),
+    "salesRank": (pa.map_(pa.string(), pa.int32()), lambda v: _is_text_map(v, lambda n: type(n) is int and -(2**31) <= n < 2**31)),
+    "related": (pa.map_(pa.string(), pa.list_(pa.string())), lambda v: _is_text_map(v, _is_strings)),
+}
+
+
+def read_literal(text: str | None, column: str) -> Any:
+    """The value of a literal of the column's shape; None for other text."""
+    if text is None:
+        return None
+    try:
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore")
+            value = ast.literal_eval(text)
+        return value if LITERAL_SHAPES[column][1](value) and _encodable(value) else None
+    except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+        return None
+
+
+def _encodable(value: Any) -> bool:
+    """Whether all strings are valid Unicode text; half a character makes ``encode`` fail."""
+    if isinstance(value, str):
+        return value.encode() is not None
+    if isinstance(value, dict):
+        return all(_encodable(key) and _encodable(item) for key, item in value.items())
+    return not isinstance(value, list) or all(map(_encodable, value))
+
+
+def literal_reader(column: str, data_type: T.DataType):
+    """UDF of ``read_literal``; NULL, the usual input, costs next to nothing."""
+
+    @F.arrow_udf(data_type)
+    def read(texts: pa.Array) -> pa.Array:
+        kind = LITERAL_SHAPES[column][0]
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), kind)
+        values = [read_literal(text, column) for text in texts.to_pylist()]
+        return pa.array([list(v.items()) if isinstance(v, dict) else v for v in values], kind)
+
+    return read
 
 
 def decoded_value(parsed: Column, ok: Column, data_type: T.DataType) -> Column:
@@ -139,8 +203,8 @@ def decode_literal(text: Column, data_type: T.DataType, skeleton: str) -> tuple[
 def decode_rows(catalog_text: DataFrame) -> DataFrame:
     """Typed columns of every text row plus ``bad_columns`` (failing nested columns, in order).
 
-    Three stacked projections: parse each literal and strip its strings,
-    then check each, then assemble the values and the failing names. The
+    Stacked projections: parse each literal and strip its strings, then check
+    each, read those that failed, and assemble the values and the failing names. The
     parse results are referenced several times, and Spark keeps a projection
     of expensive expressions apart rather than repeating them, so every
     literal is parsed once.
@@ -162,9 +226,11 @@ def decode_rows(catalog_text: DataFrame) -> DataFrame:
             literal_ok(F.col(f"{n}_text"), F.col(f"{n}_parsed"), F.col(f"{n}_outside"), skel).alias(f"{n}_ok")
             for n, _, skel in NESTED_COLUMNS
         ],
+        *[f"{n}_text" for n in nested],
     )
-    values = {n: decoded_value(F.col(f"{n}_parsed"), F.col(f"{n}_ok"), t) for n, t, _ in NESTED_COLUMNS}
-    bad = [F.when(~F.col(f"{n}_ok"), F.lit(n)) for n in nested]
+    checked = checked.select("*", *[literal_reader(n, t)(F.when(~F.col(f"{n}_ok"), F.col(f"{n}_text"))).alias(f"{n}_read") for n, t, _ in NESTED_COLUMNS])
+    values = {n: F.coalesce(decoded_value(F.col(f"{n}_parsed"), F.col(f"{n}_ok"), t), F.col(f"{n}_read")) for n, t, _ in NESTED_COLUMNS}
+    bad = [F.when(~F.col(f"{n}_ok") & F.col(f"{n}_read").isNull(), F.lit(n)) for n in nested]
     return checked.select(
         *[values[c].alias(c) if c in values else F.col(c) for c in TYPED_COLUMNS],
         F.array_compact(F.array(*bad)).alias("bad_columns"),

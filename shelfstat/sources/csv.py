@@ -27,6 +27,8 @@ def csv_options(multi_line: bool, null_value: str = "") -> dict[str, str]:
         "multiLine": "true" if multi_line else "false",
         "mode": "PERMISSIVE",
         "nullValue": null_value,
+        # Given, not detected: a line break in a text could be taken for that of the file.
+        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
@@ -49,4 +51,4 @@ def read_catalog_csv(
 def write_csv(df: DataFrame, path: str, null_value: str = "") -> None:
     """Write a flat table as CSV with a header, in the form the readers expect."""
     options = {k: v for k, v in csv_options(False, null_value).items() if k not in ("multiLine", "mode")}
-    df.write.mode("errorifexists").options(**options).csv(path)
+    df.write.mode("errorifexists").options(**options, quoteAll="true").csv(path)

@@ -149,6 +149,26 @@ def test_edge_literals(spark, kind, text):
         assert _ordered(got) == _ordered(want_value)
 
 
+# Made-up literals that only Python writes, and texts that are no literal of the column's shape.
+UNUSUAL_TEXTS = [
+    "[['a\tb\x01']]", "[['a\\\nb']]", r"[['\N{BULLET} point']]", "[['a' 'b' \"c\"]]", r"[[u'a', r'\n', '\'\'']]", "[['''a\nb''']]", "[('a',)]",
+    r"[['\ud800']]", r"[['\ud83d\ude00']]", r"[['\\ud800']]", "[['a'] + ['b']]", "[['a', b'b']]", "[" * 300, "open('x')",
+]
+
+
+def test_unusual_literals_match_python(spark):
+    rows = [{"asin": str(i), "categories": text, "related": "{'a': " + text[1:-1] + "}"} for i, text in enumerate(UNUSUAL_TEXTS)]
+    rows += [{"asin": "n", "salesRank": "{'a' 'b': +5, 'c': 1_000}"}, {"asin": "t", "salesRank": "{'a': True}"}, {"asin": "big", "salesRank": "{'a': 5000000000}"}]
+    df = spark.createDataFrame([[r.get(c) for c in CATALOG_TEXT.names] for r in rows], CATALOG_TEXT)
+    found = {r["asin"]: r.asDict(recursive=True) for r in with_entries(decoder.decode_rows(df)).collect()}
+    for row in rows:
+        for kind in ("categories", "salesRank", "related"):
+            ok, value = py_decode(row.get(kind), kind)
+            ok = ok and "\\ud8" not in (row.get(kind) or "").replace("\\\\", "")  # half characters are no text
+            assert (kind not in found[row["asin"]]["bad_columns"]) == ok, (row, kind)
+            assert not ok or _ordered(found[row["asin"]][kind]) == _ordered(value), (row, kind)
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_decoded_export_equals_the_typed_catalogue(spark, sf001, size):
     """The export renders the typed catalogue as text; decoding gives the typed nested values back.

@@ -104,7 +104,9 @@ def test_pca_components_are_covariance_eigenvectors(spark, data_dir):
     ratios = [r["explained_variance"] for r in enc.category_pca_variance(encoding).collect()]
     assert np.allclose(ratios, eig[:k] / eig.sum(), atol=1e-6)
 
-    v = encoding.pca.pc.toArray()
+    v = np.zeros((c, k))
+    for r in rows:
+        v[int(r["categoryIndex"])] = r["categoryPCA"]
     assert np.allclose(v.T @ v, np.eye(k), atol=1e-6)
     assert np.allclose(cov @ v, v * eig[:k], atol=1e-6)
     assert np.allclose(onehot @ v, projected, atol=1e-9)
@@ -115,6 +117,21 @@ def test_pca_components_are_covariance_eigenvectors(spark, data_dir):
     assert np.allclose(summary["meanVector_categoryPCA"], projected.mean(axis=0), atol=1e-6)
 
 
+@pytest.mark.parametrize("counts", [[5, 5, 5, 3, 3, 1], [7], [4, 4], [9, 8, 7, 6], [1000, 1, 1, 1, 1]])
+def test_share_components_with_ties(counts):
+    onehot = np.repeat(np.eye(len(counts)), counts, axis=0)
+    cov = np.cov(onehot, rowvar=False, bias=True).reshape(len(counts), -1)
+    sizes, repeats = np.unique(counts, return_counts=True)
+    found = enc.share_components(sizes[::-1], repeats[::-1], len(counts))
+    np.testing.assert_allclose([c.variance for c in found], np.sort(np.linalg.eigvalsh(cov))[::-1], atol=1e-12)
+
+
+def test_components_of_a_hundred_thousand_categories():
+    sizes = np.arange(700, 0, -1)
+    found = enc.share_components(sizes, np.full(700, 150), 15)
+    assert len(found) == 15 and all(a.variance >= b.variance > 0 for a, b in zip(found, found[1:]))
+
+
 def test_tree_beats_the_constant_baseline(spark, data_dir):
     tree = plans.fit_rating_tree(spark, data_dir).collect()[0]
     base = plans.constant_rating_baseline(spark, data_dir).collect()[0]

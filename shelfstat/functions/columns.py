@@ -49,6 +49,11 @@ def related_list(relation: str, related: str | Column = "related") -> Column:
     return F.try_element_at(col(related), F.lit(relation))
 
 
+def listed_ids(related: str | Column = "related") -> Column:
+    """All ids of all relations in one array; relations without a list are skipped."""
+    return F.flatten(F.filter(F.map_values(col(related)), lambda ids: ids.isNotNull()))
+
+
 def helpful_valid(helpful: str | Column = "helpful") -> Column:
     """True exactly when the vote text is well formed; NULL text gives False.
 

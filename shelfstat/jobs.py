@@ -16,8 +16,10 @@ from shelfstat.plans import (
     profiling,
     quality,
     rating_models,
+    review_patterns,
     review_text,
     streams,
+    text_models,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -54,6 +56,12 @@ JOBS: dict[str, Job] = {
     "rating_training_set": rating_models.rating_training_set,
     "rating_model_from_reviews": rating_models.rating_model_from_reviews,
     "compare_rating_models": rating_models.compare_rating_models,
+    # review patterns, pages and text models
+    "review_bursts": review_patterns.review_bursts,
+    "co_reviewed_products": review_patterns.co_reviewed_products,
+    "product_pages": review_patterns.product_pages,
+    "fill_missing_categories": text_models.fill_missing_categories,
+    "ratings_from_text": text_models.ratings_from_text,
     # profiling
     "reviewer_profile": profiling.reviewer_profile,
     "reviewer_profile_summary": profiling.reviewer_profile_summary,

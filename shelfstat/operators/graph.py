@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfstat.functions.columns import nan_to_null, related_list
+from shelfstat.functions.columns import listed_ids, nan_to_null, related_list
 from shelfstat.operators.features import ALSO_VIEWED, rating_stats
 from shelfstat.sources.sinks import write_intermediate
 
@@ -23,7 +23,7 @@ RECOMMENDED = 10
 
 def product_links(products: DataFrame) -> DataFrame:
     """source, target: every catalogue product with each other catalogue product in any of its lists, once."""
-    listed = products.select(F.col("asin").alias("source"), F.explode(F.array_distinct(F.flatten(F.map_values("related")))).alias("target"))
+    listed = products.select(F.col("asin").alias("source"), F.explode(F.array_distinct(listed_ids())).alias("target"))
     return listed.where("source != target").join(products.select(F.col("asin").alias("target")), "target", "left_semi").distinct()
 
 

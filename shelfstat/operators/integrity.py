@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstat.functions.columns import digit_bearing
+from shelfstat.functions.columns import digit_bearing, listed_ids
 
 # Characters deleted from each related-id token of the text export.
 RELATED_TOKEN_DELETE = "[]{}'"
@@ -35,7 +35,7 @@ def reviews_without_product(reviews: DataFrame, products: DataFrame) -> DataFram
 
 def related_ids(products: DataFrame) -> DataFrame:
     """Distinct ids listed under any relation of the typed ``related`` maps."""
-    ids = products.select(F.explode(F.flatten(F.map_values("related"))).alias("asin"))
+    ids = products.select(F.explode(listed_ids()).alias("asin"))
     return ids.where(F.col("asin").isNotNull()).distinct()
 
 

@@ -107,3 +107,10 @@ def write_table(df: DataFrame, run_dir: str, name: str) -> DataFrame:
     path = f"{run_dir}/{name}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_json(df: DataFrame, run_dir: str, name: str) -> DataFrame:
+    """Write ``df`` as JSON records, one per line with NULL values kept, under ``<run_dir>/<name>`` and read it back."""
+    path = f"{run_dir}/{name}"
+    df.write.mode("errorifexists").json(path, ignoreNullFields=False)
+    return df.sparkSession.read.schema(df.schema).json(path)

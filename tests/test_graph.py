@@ -44,7 +44,7 @@ def test_centrality_matches_the_linear_system(spark, sf0001):
 
 
 def test_centrality_of_a_star_a_cycle_and_odd_lists(spark):
-    rows = {f"S{i}": {"a": ["HUB", "HUB"], "b": ["HUB", "?"]} for i in range(40)} | {"HUB": None, "X": {"a": ["Y"]}, "Y": {"a": ["X"]}, "Z": {"a": ["Z", None], "b": None}}
+    rows = {f"S{i}": {"a": ["HUB", "HUB"], "b": ["HUB", "?"]} for i in range(40)} | {"HUB": None, "X": {"a": ["Y"]}, "Y": {"a": ["X"]}, "Z": {"a": ["Z", None, "X"], "b": None}}
     catalogue = products(spark, {key: {"related": related} for key, related in rows.items()})
     assert_central(ops.product_centrality(catalogue, damping=0.4), rows, damping=0.4)
     assert ops.product_centrality(products(spark, {})).collect() == []

@@ -114,12 +114,14 @@ def plan_mix(docs: DataFrame, shards: int = SHARDS, weights: Sequence[float] = S
     return mixed.select("row.*", F.struct("size", "source_size", "target", taken.alias("shards")).alias("mix"))
 
 
-def mix(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, id_col: str = "doc_id", **options) -> DataFrame:
+def mix(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row per copy taken, shard after shard and shuffled within each.
 
-    Tasks take ranges of that order, so a large shard is sorted and written by several of them.
+    Tasks take ranges of that order, so a large shard is sorted and written by several of them. Columns may have any names.
     """
-    planned = plan_mix(docs, shards, seed=seed, id_col=id_col, **options)
-    copies = planned.select(*(F.col(f"`{c}`") for c in docs.columns), F.posexplode("mix.shards").alias("_copy", "_shard"))
-    order = ("_shard", F.xxhash64(F.lit(seed + 1), "_copy", id_col))
-    return copies.repartitionByRange(*order).sortWithinPartitions(*order).drop("_copy", "_shard")
+    keys = {"doc_id": id_col, "text": text_col, "source": source_col}
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *(F.col(f"`{c}`").alias(name) for name, c in keys.items()))
+    planned = plan_mix(rows, shards, seed=seed, carry=("row", "doc_id"), **options)
+    copies = planned.select("row", "doc_id", F.posexplode("mix.shards").alias("copy", "shard"))
+    order = ("shard", F.xxhash64(F.lit(seed + 1), "copy", "doc_id"))
+    return copies.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")

@@ -9,7 +9,8 @@ are reported too, such as a phone number without its ``+``.
 
 Everything is built from DataFrame functions. Defined cases: NULL counts as an
 empty text, which has no findings; repeated rows have equal findings; spans
-count code points, the end is exclusive.
+count code points, the end is exclusive. The time for a text grows with its length and
+its number of spans. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -45,6 +46,10 @@ MIN_CONFIDENCE = 0.75
 SMALLEST_RISE = 0.01
 JOB = "identifiers"
 SPAN = "struct<start: bigint, rank: int, stop: bigint, kind: string, value: string, before: string>"
+NO_SPANS = f"cast(array() AS array<{SPAN}>)"
+NO_BLOCKS = f"cast(array() AS array<array<{SPAN}>>)"
+# Spans of a text that are handled together.
+BLOCK = 256
 
 
 def _digits(value: str) -> str:
@@ -70,24 +75,54 @@ SHAPES = f"""CASE kind WHEN 'email' THEN value LIKE '%_@_%' WHEN 'ip' THEN value
     WHEN 'card' THEN length({_digits('value')}) BETWEEN 12 AND 19 ELSE length({_digits('value')}) BETWEEN 7 AND 15 END"""
 
 
+def _in_blocks(items: str, state: str, inner: str, step: str, after: str) -> str:
+    """Fold ``items`` (not empty) in blocks, so that the time grows with their number and not with its square.
+
+    An array that grows by one element at a time is copied every time. Here only the array of a block is: ``inner`` is
+    its state at the start, given the state ``s`` before it, ``step`` adds the element ``x`` to its state ``t``, and ``after`` turns the last
+    ``t`` into the next ``s``.
+    """
+    return f"""transform(array({items}), every -> aggregate(
+        transform(sequence(1, size(every), {BLOCK}), i -> slice(every, i, {BLOCK})), {state},
+        (s, block) -> aggregate(block, {inner}, (t, x) -> {step}, t -> {after})))[0]"""
+
+
 def _spans(pattern: str, found: str, rule: str, kind: str, rank: int) -> Column:
     """The matches ``found`` that pass ``rule``, with positions summed up from the pieces of text between them.
 
     ``tail`` is the end of the text up to the last match, so that the text before a span does not depend on other matches.
     """
-    none = f"cast(array() AS array<{SPAN}>)"
-    return F.expr(f"""if(coalesce(size({found}), 0) > 0, aggregate(
-        zip_with(slice(split(text, r'{pattern}', -1), 1, size({found})), {found}, (piece, value) -> struct(piece, value)),
-        struct(0L AS at, '' AS tail, {none} AS spans),
-        (s, x) -> struct(s.at + length(x.piece) + length(x.value) AS at, right(concat(s.tail, x.piece, x.value), {CONTEXT_CHARS}) AS tail, if({rule}, concat(s.spans, array(struct(
-            s.at + length(x.piece) AS start, {rank} AS rank, s.at + length(x.piece) + length(x.value) AS stop, '{kind}' AS kind,
-            x.value AS value, right(concat(s.tail, x.piece), {CONTEXT_CHARS}) AS before))), s.spans) AS spans)).spans, {none})""")
+    matches = f"zip_with(slice(split(text, r'{pattern}', -1), 1, size({found})), {found}, (piece, value) -> struct(piece, value))"
+    folded = _in_blocks(
+        matches, f"struct(0L AS at, '' AS tail, {NO_BLOCKS} AS done)", f"struct(s.at AS at, s.tail AS tail, {NO_SPANS} AS spans)",
+        f"""struct(t.at + length(x.piece) + length(x.value) AS at, right(concat(t.tail, x.piece, x.value), {CONTEXT_CHARS}) AS tail,
+            if({rule}, concat(t.spans, array(struct(t.at + length(x.piece) AS start, {rank} AS rank, t.at + length(x.piece) + length(x.value) AS stop,
+                '{kind}' AS kind, x.value AS value, right(concat(t.tail, x.piece), {CONTEXT_CHARS}) AS before))), t.spans) AS spans)""",
+        "struct(t.at AS at, t.tail AS tail, concat(s.done, array(t.spans)) AS done)")
+    return F.expr(f"if(coalesce(size({found}), 0) > 0, flatten(({folded}).done), {NO_SPANS})")
+
+
+def _untouched() -> Column:
+    """The candidates that overlap no sure span, in one pass over both in the order of their starts.
+
+    ``reach`` is how far the sure spans go so far. A candidate that starts behind it is ``held`` until the next span
+    starts: behind its end, or within it, which drops the candidate. An empty span at the end releases the last one.
+    """
+    end = f"cast(struct({2**62}L, 0, {2**62}L, '', '', '') AS {SPAN})"
+    none = f"cast(NULL AS {SPAN})"
+    folded = _in_blocks(
+        f"concat(array_sort(concat(sure, candidate)), array({end}))", f"struct(0L AS reach, {none} AS held, {NO_BLOCKS} AS done)",
+        f"struct(s.reach AS reach, s.held AS held, {NO_SPANS} AS spans)",
+        f"""struct(if(x.kind = 'candidate', t.reach, greatest(t.reach, x.stop)) AS reach, if(x.kind = 'candidate' AND x.start >= t.reach, x, {none}) AS held,
+            if(t.held.stop <= x.start, concat(t.spans, array(t.held)), t.spans) AS spans)""",
+        "struct(t.reach AS reach, t.held AS held, concat(s.done, array(t.spans)) AS done)")
+    return F.expr(f"if(size(sure) = 0 OR size(candidate) = 0, candidate, flatten(({folded}).done))")
 
 
 def _sure_and_candidate_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per row: id, text hash, the spans of a sure form, and the candidates that none of them touches."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("has_digit", F.col("text").rlike("[0-9]"))
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text")).withColumn("has_digit", F.col("text").rlike("[0-9]"))
     forms = {kind: (gate, pattern, rule("x.value")) for kind, (gate, pattern, rule) in SEEDS.items()}
     forms["candidate"] = ("has_digit OR contains(text, '@')", CANDIDATE, "true")
     found = rows.select("id", "text", *(F.expr(f"if({gate}, regexp_extract_all(text, r'{pattern}', 0), NULL)").alias(kind)
@@ -96,7 +131,7 @@ def _sure_and_candidate_spans(docs: DataFrame, id_col: str, text_col: str) -> Da
         _spans(pattern, kind, rule, kind, rank).alias(kind) for rank, (kind, (_, pattern, rule)) in enumerate(forms.items())))
     sure = F.array_sort(F.concat(*SEEDS)).alias("sure")
     return spans.select("id", "hash", sure, "candidate").select(
-        "id", "hash", "sure", F.expr("filter(candidate, c -> NOT exists(sure, s -> s.start < c.stop AND c.start < s.stop))").alias("candidates"))
+        "id", "hash", "sure", _untouched().alias("candidates"))
 
 
 def _context(before: str) -> Column:
@@ -146,17 +181,30 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     span = F.struct("span.start", rank.alias("rank"), "span.stop", "kind", "value", "span.before")
     discovered = after.select("id", "hash", span.alias("span")).groupBy("id", "hash").agg(F.array_sort(F.collect_set("span")).alias("discovered"))
     joined = rows.alias("r").join(discovered.alias("d"), F.expr("r.hash = d.hash AND r.id <=> d.id"), "left")
-    return joined.select("r.id", "r.hash", "sure", F.coalesce("discovered", F.expr(f"cast(array() AS array<{SPAN}>)")).alias("discovered"))
+    return joined.select("r.id", "r.hash", "sure", F.coalesce("discovered", F.expr(NO_SPANS)).alias("discovered"))
+
+
+def _redacted() -> Column:
+    """``text`` with every one of its ``spans`` replaced by the kind in brackets.
+
+    Overlapping spans are replaced from the start of the first to the end of the last. Each block of spans cuts its own
+    ``part`` off the ``rest`` of the text.
+    """
+    folded = _in_blocks(
+        "spans", "struct(0L AS at, text AS rest, cast(array() AS array<string>) AS done)",
+        """struct(s.at AS at, s.at AS origin, substring(s.rest, 1, int(greatest(0, array_max(transform(block, x -> x.stop)) - s.at))) AS part,
+            cast(array() AS array<string>) AS parts)""",
+        """struct(greatest(t.at, x.stop) AS at, t.origin AS origin, t.part AS part, if(x.start < t.at, t.parts, concat(t.parts,
+            array(substring(t.part, int(t.at - t.origin) + 1, int(x.start - t.at)), concat('[', upper(x.kind), ']')))) AS parts)""",
+        "struct(t.at AS at, substring(s.rest, int(t.at - s.at) + 1) AS rest, concat(s.done, array(array_join(t.parts, ''))) AS done)")
+    return F.expr(f"transform(array({folded}), s -> concat(array_join(s.done, ''), s.rest))[0]")
 
 
 def redact_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every identifier in the text replaced by its kind in brackets, such as [EMAIL]."""
+    """``docs`` with every identifier in the text replaced by its kind in brackets, such as [EMAIL]; columns may have any names."""
     found = find_identifiers(docs, id_col, text_col).select("id", "hash", F.array_sort(F.concat("sure", "discovered")).alias("spans"))
     found = found.where("size(spans) > 0").dropDuplicates(["id", "hash"])
-    joined = docs.withColumn("_hash", F.xxhash64(text_col)).alias("t").join(found.alias("f"), F.expr(f"t._hash = f.hash AND t.`{id_col}` <=> f.id"), "left")
-    # Overlapping spans are replaced from the start of the first to the end of the last.
-    text = F.expr(f"""if(spans IS NULL, t.`{text_col}`, array_join(concat(aggregate(spans, struct(0L AS at, cast(array() AS array<string>) AS parts),
-        (s, x) -> struct(greatest(s.at, x.stop) AS at, if(x.start < s.at, s.parts, concat(s.parts,
-            array(substring(t.`{text_col}`, int(s.at) + 1, int(x.start - s.at)), concat('[', upper(x.kind), ']')))) AS parts)).parts,
-        array(substring(t.`{text_col}`, int(aggregate(spans, 0L, (at, x) -> greatest(at, x.stop))) + 1))), ''))""")
-    return joined.select(*(text.alias(c) if c == text_col else F.col(f"t.`{c}`") for c in docs.columns))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(f"`{id_col}`").alias("key"), F.col(f"`{text_col}`").alias("text"))
+    joined = rows.withColumn("text_hash", F.xxhash64("text")).join(found, F.expr("text_hash = hash AND key <=> id"), "left")
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_redacted())
+    return joined.select(*(text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns))

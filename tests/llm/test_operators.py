@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import numpy as np
 import pytest
 import regex
@@ -119,6 +122,51 @@ def test_context_reaches_over_other_identifiers(spark):
     assert [r["text"] for r in clean.collect()] == ["mail [EMAIL] phone [PHONE]"] * 20
 
 
+def test_many_identifiers_in_one_text(spark):
+    # Made-up contacts: no real person's data. Blocks of spans end within the text, and spans of two kinds overlap.
+    words = [f"u{i}@example.org +1 555 {i % 1000:03d} 4111 1111 1111 1111 x{i} \u00e9" for i in range(700)]
+    text = " ".join(words)
+    docs = spark.createDataFrame([(1, text), (2, words[0]), (3, None), (4, "")], "doc_id int, text string")
+    found = {r["id"]: r for r in pii.find_identifiers(docs).collect()}
+    emails = [(m.start(), m.end(), m.group()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    assert [(s["start"], s["stop"], s["value"]) for s in found[1]["sure"] if s["kind"] == "email"] == emails and len(emails) == 700
+    assert all(text[s["start"]:s["stop"]] == s["value"] and text[max(0, s["start"] - 60):s["start"]] == s["before"] for s in found[1]["sure"])
+    expected, at = [], 0
+    for s in sorted((*found[1]["sure"], *found[1]["discovered"])):
+        if s["start"] >= at:
+            expected += [text[at:s["start"]], f"[{s['kind'].upper()}]"]
+        at = max(at, s["stop"])
+    clean = {r["doc_id"]: r["text"] for r in pii.redact_identifiers(docs).collect()}
+    assert clean[1] == "".join(expected) + text[at:] and (clean[3], clean[4]) == (None, "")
+
+
+def test_candidates_that_touch_no_sure_span(spark):
+    rng = random.Random(5)
+    for _ in range(3):
+        rows = []
+        for i in range(40):
+            spans, at = {"sure": [], "candidate": []}, 0
+            for _ in range(rng.choice((0, 3, 600))):
+                at += rng.randrange(4)
+                spans["candidate"].append((at, 4, at + rng.randrange(1, 5), "candidate", "", ""))
+                at = spans["candidate"][-1][2]
+            spans["sure"] = sorted((a, rng.randrange(4), a + rng.randrange(1, 9), "ip", "", "") for a in (rng.randrange(at + 1) for _ in range(rng.choice((0, 2, at // 9)))))
+            rows.append((i, spans["sure"], spans["candidate"]))
+        found = spark.createDataFrame(rows, f"id int, sure array<{pii.SPAN}>, candidate array<{pii.SPAN}>").select("id", pii._untouched().alias("left")).collect()
+        for row in found:
+            _, sure, candidates = rows[row["id"]]
+            assert [tuple(c) for c in row["left"]] == [c for c in candidates if not any(s[0] < c[2] and c[0] < s[2] for s in sure)]
+
+
+def test_columns_may_have_any_names(spark):
+    # A made-up address.
+    names = ["spans", "hash", "_hash", "row", "key", "mix", "_shard", "_copy", "shard", "copy", "size", "a.b"]
+    docs = spark.createDataFrame([(1, "mail a@example.org now", "web", *names)], ["doc_id", "text", "source", *names])
+    assert [tuple(r) for r in pii.redact_identifiers(docs).collect()] == [(1, "mail [EMAIL] now", "web", *names)]
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} == {tuple(r) for r in docs.collect()}
+
+
 def test_licenses_with_typing_errors(spark):
     texts = ["Released under the MIT License.", "Licensd under teh Apache-License, version 2.0", "nothing here", None, "mit licensed"]
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()

@@ -204,7 +204,7 @@ def redact_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with every identifier in the text replaced by its kind in brackets, such as [EMAIL]; columns may have any names."""
     found = find_identifiers(docs, id_col, text_col).select("id", "hash", F.array_sort(F.concat("sure", "discovered")).alias("spans"))
     found = found.where("size(spans) > 0").dropDuplicates(["id", "hash"])
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(f"`{id_col}`").alias("key"), F.col(f"`{text_col}`").alias("text"))
-    joined = rows.withColumn("text_hash", F.xxhash64("text")).join(found, F.expr("text_hash = hash AND key <=> id"), "left")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(f"`{id_col}`").alias("key"), F.xxhash64(f"`{text_col}`").alias("text_hash"))
+    joined = rows.join(found, F.expr("text_hash = hash AND key <=> id"), "left").select("row", F.col(f"row.`{text_col}`").alias("text"), "spans")
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_redacted())
     return joined.select(*(text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns))

@@ -266,7 +266,8 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", out_co
         offsets = before[[*firsts, n_parts]].astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
 
-    return docs.withColumn(out_col, tokens(F.col(text_col).cast("binary")))
+    # Spark runs a UDF anew inside each UDF that takes its bare result; any expression around it has the texts encoded once.
+    return docs.withColumn(out_col, F.coalesce(tokens(F.col(text_col).cast("binary")), F.array().cast("array<int>")))
 
 
 def decode(docs: DataFrame, vocabulary_path: str, ids_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:

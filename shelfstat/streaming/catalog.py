@@ -33,7 +33,7 @@ def catalog_text_stream(
 
 
 def _decode_batch(path: str):
-    write = append_batch(path)
+    write = append_batch(path, ["asin"])
 
     def decode(batch: DataFrame, batch_id: int) -> None:
         write(decoder.decode_catalog_text(batch), batch_id)

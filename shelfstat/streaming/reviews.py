@@ -75,7 +75,7 @@ def reviewer_profile_writer(
     """The profile stream, ready to start: running state per reviewer, changes appended per batch."""
     ensure_changelog(spark, locations.output, PROFILE_STATE)
     state = reviewer_state(review_stream(spark, source, max_files_per_trigger))
-    return state.writeStream.outputMode("update").foreachBatch(append_batch(locations.output))
+    return state.writeStream.outputMode("update").foreachBatch(append_batch(locations.output, ["reviewerID"]))
 
 
 def run_reviewer_profile_stream(
@@ -136,7 +136,7 @@ def run_product_ratings_stream(
     """Consume every review file available now, updating the per-product change log."""
     ensure_changelog(spark, locations.output, RATING_STATE)
     state = rating_state(review_stream(spark, source, max_files_per_trigger))
-    writer = state.writeStream.outputMode("update").foreachBatch(append_batch(locations.output))
+    writer = state.writeStream.outputMode("update").foreachBatch(append_batch(locations.output, ["asin"]))
     run_available_now(writer, locations)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.plans import ingest, streams
 from shelfstat.sources.schemas import CATALOG_TEXT, USER_REVIEWS
-from shelfstat.streaming import catalog, reviews
+from shelfstat.streaming import catalog, changelog, reviews
 from shelfstat.streaming.changelog import append_batch, read_changelog
 from shelfstat.streaming.runner import StreamLocations
 from tests.oracle import assert_same
@@ -79,7 +79,26 @@ def test_replayed_batch_changes_nothing(spark, sf001):
     last = changes.agg(F.max("batch_id")).first()[0]
     # A replay after a failure appends the same batch's rows a second time.
     again = changes.where(F.col("batch_id") == last).drop("batch_id")
-    append_batch(loc.output)(spark.createDataFrame(again.collect(), reviews.PROFILE_STATE), last)
+    append_batch(loc.output, ["reviewerID"])(spark.createDataFrame(again.collect(), reviews.PROFILE_STATE), last)
+    assert_same(reviews.reviewer_profile_table(spark, loc), streams.REVIEWER_PROFILE_STREAM_SQL, sf001, rel=1e-9)
+
+
+def test_snapshots_take_the_place_of_old_batches(spark, sf001, monkeypatch):
+    monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", 2)
+    src, chunks = _split_into_files(spark, f"{sf001}/user_reviews.parquet", USER_REVIEWS, 5)
+    for chunk in chunks:
+        _append(chunk, src)
+    scratch = tempfile.mkdtemp(prefix="stream-run-")
+    loc = StreamLocations(checkpoint=f"{scratch}/ck", output=f"{scratch}/out")
+    reviews.run_reviewer_profile_stream(spark, src, loc, max_files_per_trigger=1)
+    # A snapshot that was cut off: it has rows, but was never named as finished.
+    spark.createDataFrame([("nobody", 9)], "reviewerID string, batch_id long").write.parquet(f"{loc.output}/snapshots/5-part")
+    changes = read_changelog(spark, loc.output, reviews.PROFILE_STATE)
+    assert {row["batch_id"] for row in changes.select("batch_id").distinct().collect()} == {3, 4}
+    assert not any("batch_id=3" in name or "batch_id=0" in name for name in
+                   (row[0] for row in changes.select(F.input_file_name()).distinct().collect()))
+    assert_same(reviews.reviewer_profile_table(spark, loc), streams.REVIEWER_PROFILE_STREAM_SQL, sf001, rel=1e-9)
+    changelog.take_snapshot(spark, loc.output, reviews.PROFILE_STATE, ["reviewerID"], 4)
     assert_same(reviews.reviewer_profile_table(spark, loc), streams.REVIEWER_PROFILE_STREAM_SQL, sf001, rel=1e-9)
 
 

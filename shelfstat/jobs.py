@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "rating_training_set": rating_models.rating_training_set,
     "rating_model_from_reviews": rating_models.rating_model_from_reviews,
     "compare_rating_models": rating_models.compare_rating_models,
+    "taste_model_from_ratings": rating_models.taste_model_from_ratings,
     # review patterns, pages and text models
     "review_bursts": review_patterns.review_bursts,
     "co_reviewed_products": review_patterns.co_reviewed_products,

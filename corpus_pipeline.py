@@ -17,8 +17,9 @@ from shelfstat.sources.sinks import write_intermediate
 def keep_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or are mostly boilerplate lines."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    assessed = boilerplate.assess_quality(docs, boilerplate.fit_line_field(docs, labels), out_col="_quality")
-    return assessed.where("_quality.kept").drop("_quality")
+    verdict = "quality" + "_" * max(map(len, docs.columns))  # longer than any other column's name
+    assessed = boilerplate.assess_quality(docs, boilerplate.fit_line_field(docs, labels), out_col=verdict)
+    return assessed.where(f"{verdict}.kept").drop(verdict)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

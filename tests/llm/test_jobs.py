@@ -154,6 +154,12 @@ def test_importance_is_the_ratio_of_two_models(spark):
     assert {row["doc_id"] for row in best} == {i for i, row in drawn.items() if row["kept"]}
 
 
+def test_quality_stage_keeps_columns_of_any_name(spark, corpus):
+    docs = spark.read.parquet(f"{corpus[0]}/documents.parquet").selectExpr("*", "doc_id AS _quality", "1 AS quality")
+    kept = corpus_pipeline.keep_content(spark, docs, corpus[0])
+    assert kept.columns == docs.columns and all(row["_quality"] == row["doc_id"] for row in kept.collect())
+
+
 def test_the_whole_pipeline(spark, corpus):
     tokens = corpus_pipeline.run(spark, corpus[0])
     rows = bpe.decode(tokens, bpe.default_vocabulary_path()).collect()

@@ -25,7 +25,7 @@ PROFILE_LENGTH = 400
 UNDETERMINED = "und"
 _NO_LETTER = np.uint64(0x1FFFFF)
 _SHIFTS = np.array([42, 21], np.uint64)
-# Distinct n-grams that a task holds per language before it adds them up.
+# N-grams that a task holds, of all languages together, before it adds them up.
 GRAMS_AT_ONCE = 2_000_000
 
 
@@ -62,16 +62,15 @@ def fit_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
             return pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts)],
                                               ["lang", "gram", "n"])
 
-        parts, held = {}, {}
+        parts, held = {}, 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), each_text(batch.column(1)), strict=True):
                 parts.setdefault(lang, []).append(letter_grams(text))
-                held[lang] = held.get(lang, 0) + len(parts[lang][-1][0])
-                if held[lang] > GRAMS_AT_ONCE:
-                    yield summed(lang, parts.pop(lang))
-                    held[lang] = 0
-        for lang, rest in parts.items():
-            yield summed(lang, rest)
+                held += len(parts[lang][-1][0])
+                if held > GRAMS_AT_ONCE:
+                    yield from map(summed, parts.keys(), parts.values())
+                    parts, held = {}, 0
+        yield from map(summed, parts.keys(), parts.values())
 
     labelled = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string"), F.col(text_col).cast("binary"))
     counts = labelled.mapInArrow(counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

@@ -7,6 +7,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,43 +22,55 @@ SCORE_ERROR = 5e-4
 RECOMMENDED = 10
 
 
-def product_links(products: DataFrame) -> DataFrame:
-    """source, target: every catalogue product with each other catalogue product in any of its lists, once."""
-    listed = products.select(F.col("asin").alias("source"), F.explode(F.array_distinct(listed_ids())).alias("target"))
-    return listed.where("source != target").join(products.select(F.col("asin").alias("target")), "target", "left_semi").distinct()
+def product_links(products: DataFrame, ids: DataFrame) -> DataFrame:
+    """id, targets: every product that lists other catalogue products, with the number of each of them once.
+
+    ``ids`` numbers the products (id, asin).
+    """
+    listed = products.select(F.col("asin").alias("source"), F.explode(F.array_distinct(listed_ids())).alias("asin")).where("source != asin")
+    targets = listed.join(ids, "asin").groupBy(F.col("source").alias("asin")).agg(F.collect_set("id").alias("targets"))
+    return targets.join(ids, "asin").select("id", "targets")
 
 
 def product_centrality(products: DataFrame, damping: float = DAMPING, error: float = SCORE_ERROR) -> DataFrame:
     """asin, links_in, links_out and score: the PageRank of every product.
 
-    Each step gives a product (1 - damping) / n plus the damped shares of the
+    A score is (1 - damping) / n plus the damped shares of the scores of the
     products that list it; what products without links hold is dealt out evenly.
-    The steps move scores by less and less: after one whose changes add up to
-    ``moved``, no score is further from the solution than
-    moved * damping / (1 - damping), and none is below (1 - damping) / n. The steps end when
-    the first is at most ``error`` times the second. Popular targets are added up in
-    each task before the shuffle.
+    ``pending`` is what this sum exceeds a score by. Each step moves it into the score and
+    passes its shares on. Pending changes up to ``error`` * (1 - damping) / n stay where they
+    are: as the solution is what the same steps make of (1 - damping) / n for each product, they
+    can change no score by more than ``error`` times its solution, and making the sum 1 by no more
+    than that again. So later steps send less and less, and a larger catalogue needs no more of them.
+
+    Products are numbered, which keeps the shuffled rows short; the links stay where they are,
+    and popular targets are added up in each task before the shuffle.
     """
-    links = write_intermediate(product_links(products), "product_centrality", "links")
-    outgoing = links.groupBy(F.col("source").alias("asin")).agg(F.count("*").alias("links_out"))
-    incoming = links.groupBy(F.col("target").alias("asin")).agg(F.count("*").alias("links_in"))
-    counts = products.select("asin").join(outgoing, "asin", "left").join(incoming, "asin", "left").na.fill(0)
+    spark = products.sparkSession
+    ids = write_intermediate(products.select("asin", F.monotonically_increasing_id().alias("id")), "product_centrality", "ids")
+    links = write_intermediate(product_links(products, ids), "product_centrality", "links")
+    outgoing = links.select("id", F.size("targets").cast("long").alias("links_out"))
+    incoming = links.select(F.explode("targets").alias("id")).groupBy("id").agg(F.count("*").alias("links_in"))
+    counts = ids.join(outgoing, "id", "left").join(incoming, "id", "left").na.fill(0, ["links_in", "links_out"])
     nodes = write_intermediate(counts, "product_centrality", "nodes")
     n = nodes.count()
     if not n:
         return nodes.select("asin", "links_in", "links_out", F.lit(None).cast("double").alias("score"))
-    scores, lowest = nodes.withColumn("score", F.lit(1.0 / n)), (1 - damping) / n
+    lowest = (1 - damping) / n
+    links = links.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").persist(StorageLevel.MEMORY_AND_DISK)
+    scores = nodes.select("id", (F.col("links_out") == 0).alias("idle"), F.lit(0.0).alias("score"), F.lit(lowest).alias("pending"), F.lit(1.0 / n).alias("sent"))
     while True:
-        shares = scores.where("links_out > 0").select(F.col("asin").alias("source"), (F.col("score") / F.col("links_out")).alias("share"))
-        gained = links.join(shares, "source").groupBy(F.col("target").alias("asin")).agg(F.sum("share").alias("gained"))
-        idle = scores.select(F.coalesce(F.sum(F.when(F.col("links_out") == 0, F.col("score"))), F.lit(0.0))).scalar()
-        score = F.lit(lowest) + damping * (F.coalesce("gained", F.lit(0.0)) + idle / n)
-        scores = scores.withColumnRenamed("score", "before").join(gained, "asin", "left").select("asin", "links_in", "links_out", "before", score.alias("score"))
+        shares = links.join(scores.where("sent != 0 AND NOT idle").select("id", "sent"), "id").select(F.explode("targets").alias("id"), (F.col("sent") / F.size("targets")).alias("share"))
+        gained = shares.groupBy("id").agg(F.sum("share").alias("gained"))
+        idle = scores.where("idle").agg(F.sum("sent")).first()[0] or 0.0
+        pending = F.col("pending") - F.col("sent") + damping * (F.coalesce("gained", F.lit(0.0)) + idle / n)
+        scores = scores.join(gained, "id", "left").select("id", "idle", (F.col("score") + F.col("sent")).alias("score"), pending.alias("pending"))
+        scores = scores.withColumn("sent", F.when(F.abs("pending") > error * lowest, F.col("pending")).otherwise(0.0))
         scores = write_intermediate(scores, "product_centrality", "scores")
-        moved = scores.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
-        scores = scores.drop("before")
-        if moved * damping / (1 - damping) <= error * lowest:
-            return scores
+        moving, total = scores.agg(F.count_if(F.col("sent") != 0), F.sum(F.col("score") + F.col("pending"))).first()
+        if not moving:
+            links.unpersist()
+            return nodes.join(scores, "id").select("asin", "links_in", "links_out", ((F.col("score") + F.col("pending")) / total).alias("score"))
 
 
 def recommend_products(products: DataFrame, reviews: DataFrame, relation: str = ALSO_VIEWED, k: int = RECOMMENDED) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shelfstat.operators import graph as ops
 from shelfstat.plans import graph
 from shelfstat.sources.schemas import PRODUCT_CATALOG
+from shelfstat.sources.sinks import write_intermediate
 from shelfstat.sources.tables import read_product_catalog
 from tests.oracle import assert_same
 
@@ -50,6 +51,19 @@ def test_centrality_of_a_star_a_cycle_and_odd_lists(spark):
     assert ops.product_centrality(products(spark, {})).collect() == []
 
 
+def test_centrality_takes_no_more_steps_for_a_larger_catalogue(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(ops, "write_intermediate", lambda df, job, name: written.append(name) or write_intermediate(df, job, name))
+
+    def steps(copies: int) -> int:
+        rows = {f"{x}{i}": {"a": [f"{y}{i}" for y in listed]} for i in range(copies) for x, listed in {"A": "BC", "B": "C", "C": "AD", "D": ""}.items()}
+        written.clear()
+        assert_central(ops.product_centrality(products(spark, {key: {"related": related} for key, related in rows.items()}), damping=0.4), rows, damping=0.4)
+        return written.count("scores")
+
+    assert steps(1) == steps(100)
+
+
 def test_recommendations_match_statement(spark, data_dir):
     assert_same(graph.recommend_products(spark, data_dir), graph.RECOMMEND_PRODUCTS_SQL, data_dir)
 

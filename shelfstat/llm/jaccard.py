@@ -18,15 +18,21 @@ below the limit then cost no comparison with every member of a large group.
 Defined cases: a document without words (or with NULL text) has no shingles and
 no links; fewer words than the shingle length make one shingle; repeated rows
 and equal texts are one class; shingles are compared by 64-bit hashes.
+
+Whole shingle sets are larger than the texts that they come from, so compressed
+texts are shuffled to be compared, and the sets are made where two texts meet.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from shelfstat.llm.graph import connected_components
 from shelfstat.llm.words import each_text, list_column, shingle_hashes
@@ -70,19 +76,28 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     documents without words all stay. All columns are returned unchanged.
     """
     groups = _document_groups(_texts(docs, id_col, text_col), words, percent)
-    smallest = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "node", "fingerprint")).alias("first")
-    first = groups.groupBy("component").agg(smallest).select("first.fingerprint", "first.id")
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), _set_column(words)(F.col(text_col).cast("binary")).alias("s"))
-    rows = rows.select("row", "id", F.col("s.fingerprint").alias("fingerprint"))
-    kept = rows.alias("r").join(first.alias("f"), F.expr("r.fingerprint = f.fingerprint AND r.id <=> f.id")).select("r.row", "r.fingerprint")
-    kept = kept.dropDuplicates(["fingerprint"]).select("row.*")
-    return kept.union(rows.where("fingerprint IS NULL").select("row.*"))
+    first = groups.groupBy("component").agg(_first_document()).select("component", F.col("first.id").alias("of"), F.col("first.digest").alias("digest"))
+    text = F.col(text_col)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), _digest(text.cast("binary")).alias("digest"))
+    kept = rows.join(first, (rows["digest"] == first["digest"]) & rows["id"].eqNullSafe(first["of"])).select("row", "component")
+    has_words = F.coalesce(text.cast("string").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return kept.dropDuplicates(["component"]).select("row.*").union(docs.where(~has_words))
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
 
 
+def _digest(text: Column) -> Column:
+    """Tells texts apart that have the same id, without a look at their words."""
+    return F.unhex(F.md5(text))
+
+
+def _first_document() -> Column:
+    """The smallest id (NULL comes last) and the digest of a text that has it."""
+    return F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "digest")).alias("first")
+
+
 def _set_column(words: int):
     """UDF: size and 128-bit fingerprint of a text's shingle set (NULL for an empty set)."""
 
@@ -163,7 +178,7 @@ def choose_prefix(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray
 
 
 def _document_groups(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """One row per distinct shingle set: fingerprint, node, id (smallest), component and component_id."""
+    """One row per distinct shingle set: fingerprint, node, id (smallest), digest (of its text), component and component_id."""
     classes = _shingle_classes(texts, words, percent)
     shared = _shared_prefixes(classes)
     compared = _compared(texts, classes, _pivot_pairs(shared, percent), words)
@@ -171,7 +186,7 @@ def _document_groups(texts: DataFrame, words: int, percent: int) -> DataFrame:
     more = _similar(_compared(texts, classes, _remaining_pairs(classes, shared, compared, groups, percent), words), percent)
     known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     groups = connected_components(known.union(more), JOB)
-    labelled = classes.select("fingerprint", "node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = classes.select("fingerprint", "node", "id", "digest").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
     return write_intermediate(labelled.join(smallest, "component"), JOB, "groups")
 
@@ -194,9 +209,11 @@ def _shingle_classes(texts: DataFrame, words: int, percent: int) -> DataFrame:
             ["fingerprint", "n", "matches", "plain", "last", "prefix"],
         )
 
-    sets = texts.select("id", prefixes("text").alias("p")).select("id", "p.*").where("fingerprint IS NOT NULL")
-    first = [F.first(c).alias(c) for c in ("n", "matches", "plain", "last", "prefix")]
-    classes = sets.groupBy("fingerprint").agg(F.min("id").alias("id"), (-F.count("*")).alias("rank"), *first)
+    # Spark would run a deterministic UDF once more for the filter on its result, in a second Python process.
+    sets = texts.select("id", _digest(F.col("text")).alias("digest"), prefixes.asNondeterministic()("text").alias("p"))
+    sets = sets.select("id", "digest", "p.*").where("fingerprint IS NOT NULL")
+    same = [F.first(c).alias(c) for c in ("n", "matches", "plain", "last", "prefix")]
+    classes = sets.groupBy("fingerprint").agg(_first_document(), (-F.count("*")).alias("rank"), *same).select("*", "first.id", "first.digest").drop("first")
     return write_intermediate(classes.withColumn("node", F.monotonically_increasing_id()), JOB, "classes")
 
 
@@ -294,20 +311,36 @@ def _compared(texts: DataFrame, classes: DataFrame, pairs: DataFrame, words: int
         pairs = pairs.withColumn("frequent", F.lit(False))
     pairs = write_intermediate(pairs, JOB, "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = write_intermediate(nodes.join(classes, "node").select("node", F.col("id").alias("of"), "fingerprint"), JOB, "wanted")
+    wanted = write_intermediate(nodes.join(classes, "node").select("node", F.col("id").alias("of"), "digest"), JOB, "wanted")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
+    found = texts.withColumn("_digest", _digest(F.col("text"))).join(wanted, F.expr("_digest = digest AND id <=> of"))
+    packed = found.select("node", _packed("text").alias("packed")).dropDuplicates(["node"])
+    both = pairs.join(packed.select(F.col("node").alias("a"), F.col("packed").alias("x")), "a").join(
+        packed.select(F.col("node").alias("b"), F.col("packed").alias("y")), "b")
+    return write_intermediate(both.select("a", "b", _comparison(words)("x", "y", "frequent").alias("c")).select("a", "b", "c.*"), JOB, "compared")
+
+
+@F.arrow_udf(BinaryType())
+def _packed(column: pa.Array) -> pa.Array:
+    return pa.array((zlib.compress(text, 1) for text in each_text(column)), pa.binary())
+
+
+def _comparison(words: int):
+    """UDF: what ``_compared`` tells about the packed texts x and y."""
+
+    @F.arrow_udf("struct<common: int, total: int, beyond: array<bigint>>")
+    def compare(x: pa.Array, y: pa.Array, frequent: pa.Array) -> pa.Array:
+        common, total, beyond, last = [], [], [], None
+        for one, other, listed in zip(each_text(x), each_text(y), frequent.to_pylist(), strict=True):
+            if other != last:  # the pairs of a pivot follow each other
+                last, theirs = other, shingle_hashes(zlib.decompress(other), words)
+            mine = shingle_hashes(zlib.decompress(one), words)
+            shared = theirs[np.minimum(np.searchsorted(theirs, mine), len(theirs) - 1)] == mine
+            common.append(np.count_nonzero(shared))
+            total.append(len(mine) + len(theirs))
+            beyond.append(mine[~shared].view(np.int64) if listed else None)
+        return pa.StructArray.from_arrays(
+            [pa.array(common, pa.int32()), pa.array(total, pa.int32()), pa.array(beyond, pa.list_(pa.int64()))], ["common", "total", "beyond"])
 
-    @F.arrow_udf("struct<fingerprint: binary, shingles: array<bigint>>")
-    def whole(column: pa.Array) -> pa.Array:
-        sets = [shingle_hashes(text, words) for text in each_text(column)]
-        digests = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
-        return pa.StructArray.from_arrays([digests, list_column([s.view(np.int64) for s in sets], pa.int64())], ["fingerprint", "shingles"])
-
-    sets = texts.join(wanted, F.expr("id <=> of")).select("node", "fingerprint", whole("text").alias("w"))
-    sets = sets.where("fingerprint = w.fingerprint").select("node", "w.shingles").dropDuplicates(["node"])
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-    both = both.select("a", "b", "frequent", F.size("x").alias("size"), F.size("y").alias("other"), F.array_except("x", "y").alias("beyond"))
-    return write_intermediate(both.select("a", "b", (F.col("size") - F.size("beyond")).alias("common"), (F.col("size") + F.col("other")).alias("total"),
-                                          F.when(F.col("frequent"), F.col("beyond")).alias("beyond")), JOB, "compared")
+    return compare

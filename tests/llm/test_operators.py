@@ -323,3 +323,18 @@ def test_repetitive_words_are_told_apart(spark):
     line = " ".join("x" * 8)
     assert boilerplate.repeated_words(f"{line[:-1]}{word} {line[:-1]}{other}".encode()) == 0
     assert boilerplate.repeated_words(f"{line[:-1]}{word} {line[:-1]}{word}".encode()) == 16
+
+
+def test_near_duplicates_move_texts_once_and_no_shingle_sets(spark, documents, monkeypatch):
+    """Each text goes through Python once per step, and pairs are compared from less than whole shingle sets on the wire."""
+    plans, write = {}, jaccard.write_intermediate
+
+    def kept(df, job, name):
+        plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString())
+        return write(df, job, name)
+
+    monkeypatch.setattr(jaccard, "write_intermediate", kept)
+    rows = jaccard.keep_one_per_group(documents)
+    assert plans["classes"].count("ArrowEvalPython") == 1
+    assert "shingles" not in plans["compared"] and plans["compared"].count("ArrowEvalPython") == 3
+    assert "ArrowEvalPython" not in rows._jdf.queryExecution().executedPlan().toString()
